@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import series
+from shopledger.operators import metrics, series
 from shopledger.sources.store import open_store
 
 
@@ -47,3 +47,79 @@ def discount_series(spark: SparkSession, root: str) -> DataFrame:
 
 def file_download_series(spark: SparkSession, root: str, product_id: int = 7) -> DataFrame:
     return series.file_download_series(open_store(spark, root), product_id)
+
+
+def order_earnings(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.order_earnings(open_store(spark, root))
+
+
+def order_count_and_average(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.order_count_and_average(open_store(spark, root))
+
+
+def compare_periods(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.compare_periods(open_store(spark, root))
+
+
+def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.dashboard_summary(open_store(spark, root))
+
+
+def filter_named_range(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.filter_named_range(open_store(spark, root))
+
+
+def range_totals(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.range_totals(open_store(spark, root))
+
+
+def recount_store(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.recount_store(open_store(spark, root))
+
+
+def refund_counts_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.refund_counts_amounts(open_store(spark, root))
+
+
+def refund_rate(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.refund_rate(open_store(spark, root))
+
+
+def average_refund_time(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.average_refund_time(open_store(spark, root))
+
+
+def customer_value_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.customer_value_metrics(open_store(spark, root))
+
+
+def new_customers(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.new_customers(open_store(spark, root))
+
+
+def discount_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.discount_metrics(open_store(spark, root))
+
+
+def gateway_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.gateway_metrics(open_store(spark, root))
+
+
+def gateway_status_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.gateway_status_matrix(open_store(spark, root))
+
+
+def payment_method_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.payment_method_matrix(open_store(spark, root))
+
+
+def gateway_currency_totals(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.gateway_currency_totals(open_store(spark, root))
+
+
+def tax_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.tax_by_year(open_store(spark, root))
+
+
+def tax_collected(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.tax_collected(open_store(spark, root))
