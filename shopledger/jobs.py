@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import metrics, series
+from shopledger.operators import metrics, products, series
 from shopledger.sources.store import open_store
 
 
@@ -123,3 +123,43 @@ def tax_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def tax_collected(spark: SparkSession, root: str) -> DataFrame:
     return metrics.tax_collected(open_store(spark, root))
+
+
+def product_totals(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_totals(open_store(spark, root))
+
+
+def recount_products(spark: SparkSession, root: str) -> DataFrame:
+    return products.recount_products(open_store(spark, root))
+
+
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    return products.top_products(open_store(spark, root))
+
+
+def best_sellers(spark: SparkSession, root: str) -> DataFrame:
+    return products.best_sellers(open_store(spark, root))
+
+
+def product_monthly_averages(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_monthly_averages(open_store(spark, root))
+
+
+def earnings_by_term(spark: SparkSession, root: str) -> DataFrame:
+    return products.earnings_by_term(open_store(spark, root))
+
+
+def category_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return products.category_rollup(open_store(spark, root))
+
+
+def top_downloaded(spark: SparkSession, root: str) -> DataFrame:
+    return products.top_downloaded(open_store(spark, root))
+
+
+def store_profile(spark: SparkSession, root: str) -> DataFrame:
+    return products.store_profile(open_store(spark, root))
+
+
+def period_digest(spark: SparkSession, root: str) -> DataFrame:
+    return products.period_digest(open_store(spark, root))
