@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import metrics, products, series
+from shopledger.operators import finders, metrics, products, series
 from shopledger.sources.store import open_store
 
 
@@ -163,3 +163,79 @@ def store_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def period_digest(spark: SparkSession, root: str) -> DataFrame:
     return products.period_digest(open_store(spark, root))
+
+
+def orders_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return finders.orders_by_location(open_store(spark, root))
+
+
+def orders_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return finders.orders_by_product(open_store(spark, root))
+
+
+def orders_by_transaction(spark: SparkSession, root: str) -> DataFrame:
+    return finders.orders_by_transaction(open_store(spark, root))
+
+
+def orders_by_discount(spark: SparkSession, root: str) -> DataFrame:
+    return finders.orders_by_discount(open_store(spark, root))
+
+
+def recoverable_orders(spark: SparkSession, root: str) -> DataFrame:
+    return finders.recoverable_orders(open_store(spark, root))
+
+
+def sales_log(spark: SparkSession, root: str) -> DataFrame:
+    return finders.sales_log(open_store(spark, root))
+
+
+def search_orders(spark: SparkSession, root: str) -> DataFrame:
+    return finders.search_orders(open_store(spark, root))
+
+
+def search_download_logs(spark: SparkSession, root: str) -> DataFrame:
+    return finders.search_download_logs(open_store(spark, root))
+
+
+def search_customers(spark: SparkSession, root: str) -> DataFrame:
+    return finders.search_customers(open_store(spark, root))
+
+
+def search_products(spark: SparkSession, root: str) -> DataFrame:
+    return finders.search_products(open_store(spark, root))
+
+
+def filter_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return finders.filter_catalog(open_store(spark, root))
+
+
+def service_products(spark: SparkSession, root: str) -> DataFrame:
+    return finders.service_products(open_store(spark, root))
+
+
+def discount_states(spark: SparkSession, root: str) -> DataFrame:
+    return finders.discount_states(open_store(spark, root))
+
+
+def screen_emails(spark: SparkSession, root: str) -> DataFrame:
+    return finders.screen_emails(open_store(spark, root))
+
+
+def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    return finders.top_customers(open_store(spark, root))
+
+
+def top_customers_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    return finders.top_customers_lifetime(open_store(spark, root))
+
+
+def top_discounts(spark: SparkSession, root: str) -> DataFrame:
+    return finders.top_discounts(open_store(spark, root))
+
+
+def rank_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return finders.rank_catalog(open_store(spark, root))
+
+
+def status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return finders.status_counts(open_store(spark, root))
