@@ -25,14 +25,14 @@ def merge_single_rows(*parts: DataFrame) -> DataFrame:
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
+    """Attach the columns of an at-most-one-row table to every row of ``df``.
 
-    ``totals`` is a global aggregate, one row by construction, so broadcasting
-    it is bounded whatever the input size.
+    ``totals`` is a global aggregate or a single chosen row, so broadcasting it
+    is bounded whatever the input size. Rows of ``df`` are kept when it is empty.
     """
     key = "_one"
     return df.withColumn(key, F.lit(1)).join(
-        F.broadcast(totals.withColumn(key, F.lit(1))), key).drop(key)
+        F.broadcast(totals.withColumn(key, F.lit(1))), key, "left").drop(key)
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import finders, metrics, products, series
+from shopledger.operators import finders, metrics, pricing, products, series
 from shopledger.sources.store import open_store
 
 
@@ -239,3 +239,59 @@ def rank_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
     return finders.status_counts(open_store(spark, root))
+
+
+def resolve_tax_rates(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.resolve_tax_rates(open_store(spark, root))
+
+
+def order_tax_rates(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.order_tax_rates(open_store(spark, root))
+
+
+def apply_tax(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.apply_tax(open_store(spark, root))
+
+
+def tax_by_location(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.tax_by_location(open_store(spark, root))
+
+
+def discount_eligibility(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.discount_eligibility(open_store(spark, root))
+
+
+def allocate_discounts(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.allocate_discounts(open_store(spark, root))
+
+
+def order_fees(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.order_fees(open_store(spark, root))
+
+
+def cart_fee_totals(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.cart_fee_totals(open_store(spark, root))
+
+
+def recalculate_orders(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.recalculate_orders(open_store(spark, root))
+
+
+def platform_fees(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.platform_fees(open_store(spark, root))
+
+
+def order_balances(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.order_balances(open_store(spark, root))
+
+
+def refundable_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.refundable_amounts(open_store(spark, root))
+
+
+def refund_eligibility(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.refund_eligibility(open_store(spark, root))
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.reconcile_payments(open_store(spark, root))
