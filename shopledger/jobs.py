@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import finders, metrics, pricing, products, series
+from shopledger.operators import finders, metrics, pricing, products, series, windows
 from shopledger.sources.store import open_store
 
 
@@ -295,3 +295,35 @@ def refund_eligibility(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
     return pricing.reconcile_payments(open_store(spark, root))
+
+
+def number_orders(spark: SparkSession, root: str) -> DataFrame:
+    return windows.number_orders(open_store(spark, root))
+
+
+def number_refunds(spark: SparkSession, root: str) -> DataFrame:
+    return windows.number_refunds(open_store(spark, root))
+
+
+def primary_order_records(spark: SparkSession, root: str) -> DataFrame:
+    return windows.primary_order_records(open_store(spark, root))
+
+
+def enforce_single_current(spark: SparkSession, root: str) -> DataFrame:
+    return windows.enforce_single_current(open_store(spark, root))
+
+
+def status_history(spark: SparkSession, root: str) -> DataFrame:
+    return windows.status_history(open_store(spark, root))
+
+
+def earnings_shares(spark: SparkSession, root: str) -> DataFrame:
+    return windows.earnings_shares(open_store(spark, root))
+
+
+def expand_bundles(spark: SparkSession, root: str) -> DataFrame:
+    return windows.expand_bundles(open_store(spark, root))
+
+
+def customer_entitlements(spark: SparkSession, root: str) -> DataFrame:
+    return windows.customer_entitlements(open_store(spark, root))
