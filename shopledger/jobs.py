@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.operators import finders, metrics, pricing, products, series, windows
+from shopledger.sources import exports
 from shopledger.sources.store import open_store
 
 
@@ -327,3 +328,63 @@ def expand_bundles(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_entitlements(spark: SparkSession, root: str) -> DataFrame:
     return windows.customer_entitlements(open_store(spark, root))
+
+
+def export_orders_csv(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_orders(open_store(spark, root))
+
+
+def export_taxed_orders(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_taxed_orders(open_store(spark, root))
+
+
+def export_customers(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_customers(open_store(spark, root))
+
+
+def export_taxed_customers(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_taxed_customers(open_store(spark, root))
+
+
+def export_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_product_sales(open_store(spark, root))
+
+
+def export_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_daily_sales(open_store(spark, root))
+
+
+def export_monthly_earnings(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_monthly_earnings(open_store(spark, root))
+
+
+def export_products(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_products(open_store(spark, root))
+
+
+def export_download_history(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_download_history(open_store(spark, root))
+
+
+def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    return exports.order_documents(open_store(spark, root))
+
+
+def customer_documents(spark: SparkSession, root: str) -> DataFrame:
+    return exports.customer_documents(open_store(spark, root))
+
+
+def product_feed(spark: SparkSession, root: str) -> DataFrame:
+    return exports.product_feed(open_store(spark, root))
+
+
+def recount_customers(spark: SparkSession, root: str) -> DataFrame:
+    return exports.recount_customers(open_store(spark, root))
+
+
+def file_download_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return exports.file_download_metrics(open_store(spark, root))
+
+
+def log_volume(spark: SparkSession, root: str) -> DataFrame:
+    return exports.log_volume(open_store(spark, root))
