@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import finders, metrics, pricing, products, series, windows
+from shopledger.operators import finders, maintenance, metrics, pricing, products, series, windows
 from shopledger.sources import exports
 from shopledger.sources.store import open_store
 
@@ -388,3 +388,59 @@ def file_download_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def log_volume(spark: SparkSession, root: str) -> DataFrame:
     return exports.log_volume(open_store(spark, root))
+
+
+def merge_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.merge_status_changes(open_store(spark, root))
+
+
+def mark_abandoned(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.mark_abandoned(open_store(spark, root))
+
+
+def trash_orders(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.trash_orders(open_store(spark, root))
+
+
+def apply_retention(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.apply_retention(open_store(spark, root))
+
+
+def cascade_delete_customers(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.cascade_delete_customers(open_store(spark, root))
+
+
+def backfill_customer_emails(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.backfill_customer_emails(open_store(spark, root))
+
+
+def backfill_discount_rows(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.backfill_discount_rows(open_store(spark, root))
+
+
+def backfill_download_customers(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.backfill_download_customers(open_store(spark, root))
+
+
+def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.resolve_customers(open_store(spark, root))
+
+
+def complete_orders(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.complete_orders(open_store(spark, root))
+
+
+def promote_meta_dates(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.promote_meta_dates(open_store(spark, root))
+
+
+def sync_customer_identity(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.sync_customer_identity(open_store(spark, root))
+
+
+def reassign_orders(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.reassign_orders(open_store(spark, root))
+
+
+def affected_keys(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.affected_keys(open_store(spark, root))
