@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.operators import finders, maintenance, metrics, pricing, products, series, windows
-from shopledger.sources import exports
+from shopledger.functions import text
+from shopledger.sources import exports, load
 from shopledger.sources.store import open_store
 
 
@@ -444,3 +445,15 @@ def reassign_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def affected_keys(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.affected_keys(open_store(spark, root))
+
+
+def present_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return text.present_amounts(open_store(spark, root))
+
+
+def mask_emails(spark: SparkSession, root: str) -> DataFrame:
+    return text.mask_emails(open_store(spark, root))
+
+
+def load_store(spark: SparkSession, root: str) -> DataFrame:
+    return load.load_store(open_store(spark, root))
