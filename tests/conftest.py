@@ -72,3 +72,33 @@ def assert_matches_sql(df, root, sql):
     assert len(got) == len(want), (len(got), len(want))
     diff = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diff, diff[:5]
+
+
+def make_table(spark, name, rows):
+    """A store table from partial rows; columns not given are NULL (lists empty)."""
+    import datetime as dt
+    from decimal import Decimal
+    from pyspark.sql import types as T
+    from shopledger.sources.schemas import SCHEMAS
+    schema = SCHEMAS[name]
+    out = []
+    for r in rows:
+        vals = []
+        for f in schema.fields:
+            v = r.get(f.name)
+            if v is None and isinstance(f.dataType, T.ArrayType):
+                v = []
+            if v is not None and isinstance(f.dataType, T.DecimalType):
+                v = Decimal(str(v))
+            if v is not None and isinstance(f.dataType, T.TimestampType) and isinstance(v, str):
+                v = dt.datetime.fromisoformat(v).replace(tzinfo=dt.timezone.utc)
+            vals.append(v)
+        out.append(tuple(vals))
+    return spark.createDataFrame(out, schema)
+
+
+def make_store(spark, **tables):
+    from shopledger.sources.schemas import SCHEMAS
+    from shopledger.sources.store import Store
+    full = {n: make_table(spark, n, tables.get(n, [])) for n in SCHEMAS}
+    return Store(spark, None, full)
