@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopledger.operators import custom, refunds
 from shopledger.operators import finders, maintenance, metrics, pricing, products, series, windows
 from shopledger.functions import text
 from shopledger.sources import exports, load
@@ -457,3 +458,23 @@ def mask_emails(spark: SparkSession, root: str) -> DataFrame:
 
 def load_store(spark: SparkSession, root: str) -> DataFrame:
     return load.load_store(open_store(spark, root))
+
+
+def validate_refunds(spark: SparkSession, root: str) -> DataFrame:
+    return refunds.validate_refunds(open_store(spark, root))
+
+
+def apply_refunds(spark: SparkSession, root: str) -> DataFrame:
+    return refunds.apply_refunds(open_store(spark, root))
+
+
+def customer_notes(spark: SparkSession, root: str) -> DataFrame:
+    return custom.customer_notes(open_store(spark, root))
+
+
+def custom_report(spark: SparkSession, root: str) -> DataFrame:
+    return custom.custom_report_default(open_store(spark, root))
+
+
+def custom_export(spark: SparkSession, root: str) -> DataFrame:
+    return custom.custom_export_default(open_store(spark, root))
