@@ -14,6 +14,7 @@ from shopledger.operators import finders, maintenance, metrics, pricing, product
 from shopledger.functions import text
 from shopledger.sources import exports, load
 from shopledger.sources.store import open_store
+from shopledger.streaming import jobs as streams
 
 
 def earnings_series(spark: SparkSession, root: str) -> DataFrame:
@@ -478,3 +479,15 @@ def custom_report(spark: SparkSession, root: str) -> DataFrame:
 
 def custom_export(spark: SparkSession, root: str) -> DataFrame:
     return custom.custom_export_default(open_store(spark, root))
+
+
+def abuse_flags(spark: SparkSession, root: str, threshold: int = 50) -> DataFrame:
+    return streams.tracked_keys(streams.card_error_lockouts_batch(open_store(spark, root)), threshold)
+
+
+def unmatched_gateway_events(spark: SparkSession, root: str) -> DataFrame:
+    return streams.unmatched_gateway_events(open_store(spark, root))
+
+
+def unknown_status_events(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.unknown_status_events(open_store(spark, root))
