@@ -40,6 +40,27 @@ def dense_sequence(df: DataFrame, order: Sequence[str], start: int = 1, name: st
         .withColumn(name, F.col("_offset") + local + (start - 1)).drop("_part", "_offset")
 
 
+def running_total(df: DataFrame, order: Sequence[str], value: str, name: str = "running",
+                  partitions: int | None = None) -> DataFrame:
+    """Running sum of ``value`` in the order of ``order`` (ties in any fixed order), over all rows.
+
+    Same scheme as :func:`dense_sequence`: balanced range partitions fixed by a
+    checkpoint, a running sum inside each partition, and per-partition offsets
+    from a table with one row per partition.
+    """
+    spark = df.sparkSession
+    work_dir(spark, "running")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()) \
+        .withColumn("_tie", F.monotonically_increasing_id()).checkpoint(eager=True)
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_t"))
+    offsets = totals.select("_part", (F.sum("_t").over(Window.orderBy("_part")) - F.col("_t")).alias("_offset"))
+    local = F.sum(value).over(Window.partitionBy("_part").orderBy(*order, "_tie")
+                              .rowsBetween(Window.unboundedPreceding, 0))
+    return ranged.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + local) \
+        .drop("_part", "_offset", "_tie")
+
+
 def number_orders(store: Store, start: int = 1001, prefix: str = "INV-", postfix: str = "") -> DataFrame:
     """Consecutive order numbers for sales in creation order, continuing from ``start``."""
     sales = store.store_orders.filter((F.col("type") == "sale") & (F.col("status") != "trash")) \

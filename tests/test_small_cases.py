@@ -127,3 +127,13 @@ def test_gap_free_numbering_ignores_arrival_order(spark):
     assert seqs == list(range(1001, 1001 + len(rows)))
     first = got.orderBy("date_created", "id").first()
     assert first.n == 1001
+
+
+def test_tracked_keys_counts_overlapping_episodes(spark):
+    t = dt.datetime(2024, 1, 1)
+    rows = [("a", t, t + dt.timedelta(hours=1)), ("b", t + dt.timedelta(minutes=10), t + dt.timedelta(hours=2)),
+            ("c", t + dt.timedelta(hours=1), t + dt.timedelta(hours=3)),  # starts as "a" ends: a no longer counts
+            ("d", t + dt.timedelta(minutes=30), t + dt.timedelta(minutes=40))]
+    episodes = spark.createDataFrame(rows, "actor string, episode_start timestamp, ends timestamp")
+    got = sorted((r.at, r.tracked) for r in streams.tracked_keys(episodes, 2).collect())
+    assert got == [(t + dt.timedelta(minutes=10), 2), (t + dt.timedelta(minutes=30), 3), (t + dt.timedelta(hours=1), 2)]
