@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions import statuses as st
 from shopledger.functions.dates import in_range, ts_lit
-from shopledger.functions.frames import top_n
+from shopledger.functions.frames import top_n, with_totals
 from shopledger.functions.money import cents, to_store
 from shopledger.sources.store import Store
 
@@ -524,3 +524,104 @@ UNION ALL SELECT 'transactions', status, grouping(status) = 1, CAST(count(*) AS
 def counts_by(df: DataFrame, col: str = "status") -> DataFrame:
     """Row count per value of ``col`` plus a total row flagged ``is_total``."""
     return df.rollup(col).agg(F.count(F.lit(1)).alias("rows"), (F.grouping(col) == 1).alias("is_total"))
+
+
+# ---------------------------------------------------------------- generic filters and paging
+
+
+def filter_dates(df: DataFrame, clauses: Sequence[dict], relation: str = "AND") -> DataFrame:
+    """Date clauses on any timestamp column: ``{"column", "after", "before", "inclusive"}``.
+
+    ``after``/``before`` are exclusive unless ``inclusive`` is true; clauses are
+    joined by AND or OR. Each clause stays a plain range on the stored column,
+    so Parquet statistics can skip row groups.
+    """
+    conds = []
+    for c in clauses:
+        col, inc = F.col(c["column"]), c.get("inclusive", False)
+        cond = F.lit(True)
+        if c.get("after") is not None:
+            cond = cond & ((col >= ts_lit(c["after"])) if inc else (col > ts_lit(c["after"])))
+        if c.get("before") is not None:
+            cond = cond & ((col <= ts_lit(c["before"])) if inc else (col < ts_lit(c["before"])))
+        conds.append(cond)
+    if not conds:
+        return df
+    out = conds[0]
+    for c in conds[1:]:
+        out = (out & c) if relation.upper() == "AND" else (out | c)
+    return df.filter(out)
+
+
+def filter_meta(df: DataFrame, meta_col: str, clauses: Sequence[tuple], relation: str = "AND") -> DataFrame:
+    """Filter rows by their attribute list (``array<struct<meta_key, meta_value>>``).
+
+    Clauses are ``(key, op, value)`` with ``op`` one of the :func:`compare`
+    operators, ``EXISTS`` or ``NOT EXISTS``. A clause holds when any entry
+    under that key satisfies it (``NOT EXISTS``: no entry has the key).
+    """
+    def has_key(key):
+        return lambda m: m["meta_key"] == key
+
+    def matches(op, value):
+        return lambda m: _compare_value(m["meta_value"], op, value)
+
+    conds = []
+    for key, op, value in clauses:
+        entries = F.filter(meta_col, has_key(key))
+        if op.upper() == "EXISTS":
+            conds.append(F.size(entries) > 0)
+        elif op.upper() == "NOT EXISTS":
+            conds.append(F.size(entries) == 0)
+        else:
+            conds.append(F.exists(entries, matches(op, value)))
+    out = conds[0]
+    for c in conds[1:]:
+        out = (out & c) if relation.upper() == "AND" else (out | c)
+    return df.filter(out)
+
+
+def _compare_value(c: Column, op: str, value) -> Column:
+    op = op.upper()
+    table = {"=": c == value, "!=": c != value, ">": c > value, ">=": c >= value, "<": c < value, "<=": c <= value}
+    if op in table:
+        return table[op]
+    if op in ("LIKE", "NOT LIKE"):
+        hit = c.contains(value)
+    elif op in ("IN", "NOT IN"):
+        hit = c.isin(*value)
+    elif op in ("REGEXP", "RLIKE", "NOT REGEXP"):
+        hit = c.rlike(value)
+    else:
+        raise ValueError(f"unknown comparison {op!r}")
+    return ~hit if op.startswith("NOT") else hit
+
+
+SEARCHABLE = {"store_orders": ("order_number", "email", "payment_key"),
+              "store_customers": ("email", "name"), "products": ("title", "slug", "sku")}
+
+
+def search_rows(df: DataFrame, text: str, columns: Sequence[str], id_columns: Sequence[str] = ("id",)) -> DataFrame:
+    """Rows whose searchable columns contain the text (ignoring case); a number also matches ids exactly."""
+    t = text.strip().lower()
+    cond = F.lit(False)
+    for c in columns:
+        cond = cond | F.coalesce(F.lower(F.col(c)).contains(t), F.lit(False))
+    if t.isdigit():
+        for c in id_columns:
+            cond = cond | (F.col(c) == int(t))
+    return df.filter(cond)
+
+
+def page(df: DataFrame, orderby: Sequence[Column] | None = None, number: int = 100, offset: int = 0,
+         with_total: bool = False) -> DataFrame:
+    """One page of rows under a multi-key sort (default: id descending), optionally with the total row count.
+
+    Spark plans ``orderBy().offset().limit()`` as a top-k of ``offset + number``
+    rows, so a page never sorts the whole table.
+    """
+    order = list(orderby) if orderby else [F.desc("id")]
+    out = df.orderBy(*order).offset(offset).limit(number)
+    if with_total:
+        out = with_totals(out, df.agg(F.count(F.lit(1)).alias("total_rows")))
+    return out

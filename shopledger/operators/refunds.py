@@ -17,6 +17,7 @@ from shopledger.functions import statuses as st
 from shopledger.functions.frames import with_totals
 from shopledger.operators.pricing import order_balances, refundable_amounts
 from shopledger.operators.windows import dense_sequence
+from shopledger.session import work_dir
 from shopledger.sources.store import Store
 
 REQUEST_COLUMNS = ("request_id", "order_id", "requested_at", "item_id", "quantity", "subtotal", "tax", "total")
@@ -42,8 +43,37 @@ def sales_only(store: Store) -> Store:
         order_adjustments=store.order_adjustments.filter(F.col("parent") == 0))
 
 
-def validate_requests(store: Store, requests: DataFrame) -> DataFrame:
-    """One row per request: ``accepted``, ``rejected`` (with a reason) or ``deferred``."""
+def orders_scope(store: Store, order_ids: DataFrame) -> Store:
+    """The store cut down to some sales (column ``order_id``), their refunds, lines and adjustments.
+
+    Refund work touches a few orders out of many; cutting the ledger to them
+    with semi joins first means the refundable amounts and balances are
+    computed for those orders only. The id list is checkpointed under the
+    shared work folder, so every cut table reads it instead of recomputing
+    whatever produced it.
+    """
+    ids = order_ids.select("order_id").distinct()
+    refunds = store.store_orders.filter(F.col("type") == "refund").select("id", F.col("parent").alias("order_id")) \
+        .join(ids, "order_id", "left_semi").select(F.col("id").alias("order_id"))
+    work_dir(store.spark, "refund-scope")
+    all_ids = ids.unionByName(refunds).checkpoint(eager=True)
+    orders = store.store_orders.join(all_ids.withColumnRenamed("order_id", "id"), "id", "left_semi")
+    items = store.order_items.join(all_ids, "order_id", "left_semi")
+    adj = store.order_adjustments
+    on_orders = adj.filter(F.col("object_type") == "order").join(
+        all_ids.withColumnRenamed("order_id", "object_id"), "object_id", "left_semi")
+    on_items = adj.filter(F.col("object_type") == "order_item").join(
+        items.select(F.col("id").alias("object_id")), "object_id", "left_semi")
+    return store.with_tables(store_orders=orders, order_items=items, order_adjustments=on_orders.unionByName(on_items))
+
+
+def validate_requests(store: Store, requests: DataFrame, scoped: bool = False) -> DataFrame:
+    """One row per request: ``accepted``, ``rejected`` (with a reason) or ``deferred``.
+
+    ``scoped`` says the store is already cut down to the requested orders.
+    """
+    if not scoped:
+        store = orders_scope(store, requests)
     left = refundable_amounts(store).filter(F.col("kind") == "item").select(
         F.col("id").alias("item_id"), "subtotal_left", "tax_left", "total_left")
     owner = store.order_items.select(F.col("id").alias("item_id"), F.col("order_id").alias("line_order"))
@@ -85,6 +115,7 @@ def dispute_requests(store: Store) -> DataFrame:
     tx = store.order_transactions.filter(F.col("object_type") == "order").select(
         "transaction_id", F.col("object_id").alias("order_id"))
     asks = disputed.join(tx, "transaction_id").groupBy("order_id").agg(F.min("requested_at").alias("requested_at"))
+    store = orders_scope(store, asks)
     left = refundable_amounts(store).filter(F.col("kind") == "item").select(
         F.col("id").alias("item_id"), "subtotal_left", "tax_left", "total_left", "quantity_left")
     lines = store.order_items.filter(F.col("parent") == 0).select(F.col("id").alias("item_id"), "order_id") \
@@ -103,13 +134,18 @@ def refund_rows(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame
     existing refunds. New ids continue after the largest existing order and
     line ids, numbered over a unique sort key so a retry yields the same ids.
     """
-    accepted = validate_requests(store, requests).filter(F.col("state") == "accepted").select("request_id")
+    top_order = store.store_orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    top_item = store.order_items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    work_dir(store.spark, "refund-requests")
+    requests = requests.checkpoint(eager=True)
+    store = orders_scope(store, requests)
+    accepted = validate_requests(store, requests, scoped=True).filter(F.col("state") == "accepted") \
+        .select("request_id")
     lines = requests.join(accepted, "request_id", "left_semi")
     sales = store.store_orders.select(F.col("id").alias("order_id"), "rate", "currency", "customer_id", "gateway")
     heads = lines.groupBy("request_id", "order_id", "requested_at").agg(
         (-F.sum("subtotal")).alias("subtotal"), (-F.sum("tax")).alias("tax"), (-F.sum("total")).alias("total")) \
         .join(sales, "order_id")
-    top_order = store.store_orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
     heads = with_totals(dense_sequence(heads, ["order_id", "request_id"], name="_k"), top_order) \
         .withColumn("id", F.col("_max") + F.col("_k"))
     prior = store.store_orders.filter(F.col("type") == "refund").groupBy(F.col("parent").alias("order_id")) \
@@ -122,7 +158,6 @@ def refund_rows(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame
                           F.lit("refund").alias("type"), "customer_id", "gateway", "currency", "subtotal",
                           F.lit(0).cast("decimal(18,9)").alias("discount"), "tax", "total", "rate",
                           F.col("requested_at").alias("date_created"))
-    top_item = store.order_items.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
     sold = store.order_items.select(F.col("id").alias("item_id"), "product_id", "price_id", "product_name")
     new_lines = with_totals(dense_sequence(lines, ["request_id", "item_id"], name="_k"), top_item) \
         .join(heads.select("request_id", F.col("id").alias("refund_id"), "rate"), "request_id").join(sold, "item_id") \
@@ -164,7 +199,7 @@ def apply_refunds(store: Store, requests: DataFrame | None = None) -> DataFrame:
     with each sale's status afterwards."""
     requests = requests if requests is not None else dispute_requests(store)
     orders, lines = refund_rows(store, requests)
-    _, sales = refunded_statuses(store, lines)
+    _, sales = refunded_statuses(orders_scope(store, orders.select(F.col("parent").alias("order_id"))), lines)
     return orders.select(F.col("id").alias("refund_id"), F.col("parent").alias("order_id"), "order_number",
                          "subtotal", "tax", "total", "rate") \
         .join(sales.withColumnRenamed("status", "sale_status"), "order_id", "left")

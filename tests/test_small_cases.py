@@ -137,3 +137,21 @@ def test_tracked_keys_counts_overlapping_episodes(spark):
     episodes = spark.createDataFrame(rows, "actor string, episode_start timestamp, ends timestamp")
     got = sorted((r.at, r.tracked) for r in streams.tracked_keys(episodes, 2).collect())
     assert got == [(t + dt.timedelta(minutes=10), 2), (t + dt.timedelta(minutes=30), 3), (t + dt.timedelta(hours=1), 2)]
+
+
+def test_generic_filters_and_paging(spark):
+    from shopledger.operators import finders
+    rows = [dict(id=i, status="complete" if i % 2 else "pending", email=f"u{i}@shop.example", order_number=f"SO{i}",
+                 payment_key=f"k{i}", date_created=f"2024-01-{i:02d} 00:00:00",
+                 meta=[dict(meta_id=i, meta_key="payment_method_type", meta_value="card" if i < 5 else "sepa")])
+            for i in range(1, 10)]
+    o = make_store(spark, store_orders=rows).store_orders
+    assert finders.find(o, ["id"], status="pending", id__not_in=[2]).count() == 3
+    assert finders.filter_compare(o, [("id", ">=", 5), ("email", "LIKE", "u9")]).count() == 1
+    assert finders.filter_dates(o, [dict(column="date_created", after="2024-01-03", before="2024-01-05",
+                                         inclusive=True)]).count() == 3
+    assert finders.filter_meta(o, "meta", [("payment_method_type", "=", "sepa")]).count() == 5
+    assert finders.filter_meta(o, "meta", [("tax_rate", "NOT EXISTS", None)]).count() == 9
+    assert finders.search_rows(o, "7", ["order_number"]).count() == 1
+    p = finders.page(o, number=3, offset=2, with_total=True).collect()
+    assert [r.id for r in p] == [7, 6, 5] and {r.total_rows for r in p} == {9}
