@@ -140,7 +140,7 @@ def refund_rows(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame
     requests = requests.checkpoint(eager=True)
     store = orders_scope(store, requests)
     accepted = validate_requests(store, requests, scoped=True).filter(F.col("state") == "accepted") \
-        .select("request_id")
+        .select("request_id").checkpoint(eager=True)
     lines = requests.join(accepted, "request_id", "left_semi")
     sales = store.store_orders.select(F.col("id").alias("order_id"), "rate", "currency", "customer_id", "gateway")
     heads = lines.groupBy("request_id", "order_id", "requested_at").agg(
