@@ -95,7 +95,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Foreign keys where the source system writes 0 for "none".
+# Foreign keys where the raw tables write 0 for "none".
 ZERO_AS_NONE: dict[str, tuple[str, ...]] = {
     "store_orders": ("parent", "user_id", "customer_id", "tax_rate_id"),
     "order_items": ("parent", "order_id", "product_id"),
