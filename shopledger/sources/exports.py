@@ -136,13 +136,27 @@ WHERE s.type = 'sale' AND s.status <> 'trash' AND s.tax > 0
 """
 
 
-def export_customers(store: Store, product_id: int | None = 7) -> DataFrame:
-    """Customers who bought a product (or all buyers), one row each, with their qualifying sale ids."""
+def export_customers(store: Store, product_id: int | None = 7, price_id: int | None = None,
+                     term_id: int | None = None) -> DataFrame:
+    """Customers who bought a product, a variant of it, or any product of a term (or all buyers),
+    one row each, with their qualifying sale ids.
+
+    Each filter is a semi join on the full key, so a customer who bought many
+    times appears once.
+    """
     sales = store.store_orders.filter((F.col("type") == "sale") & F.col("status").isin(*st.GROSS)
                                       & (F.col("customer_id") != 0))
+    lines = store.order_items
     if product_id is not None:
-        lines = store.order_items.filter(F.col("product_id") == product_id).select(F.col("order_id").alias("id"))
-        sales = sales.join(lines, "id", "left_semi")
+        lines = lines.filter(F.col("product_id") == product_id)
+        if price_id is not None:
+            lines = lines.filter(F.col("price_id") == price_id)
+    if term_id is not None:
+        in_term = store.products.filter(F.array_contains(F.col("terms.term_id"), term_id)) \
+            .select(F.col("id").alias("product_id"))
+        lines = lines.join(in_term, "product_id", "left_semi")
+    if product_id is not None or term_id is not None:
+        sales = sales.join(lines.select(F.col("order_id").alias("id")), "id", "left_semi")
     ids = sales.groupBy(F.col("customer_id").alias("id")).agg(F.array_sort(F.collect_set("id")).alias("order_ids"))
     return store.store_customers.join(ids, "id").select(
         "id", F.trim("email").alias("email"), "name", "purchase_value", "purchase_count", "order_ids")
@@ -206,11 +220,22 @@ WHERE i.type = 'download' AND i.status NOT IN ('refunded','pending','abandoned',
 """
 
 
-def export_daily_sales(store: Store, start: str = "2022-01-01", end: str = "2025-01-01") -> DataFrame:
-    """Per UTC day: completed rows (any type) and their unconverted total, every day present."""
+def export_daily_sales(store: Store, start: str = "2022-01-01", end: str = "2025-01-01",
+                       product_id: int | None = None) -> DataFrame:
+    """Per UTC day: completed rows (any type) and their unconverted total, every day present.
+
+    With a product, ``orders`` is the units of that product's lines on those
+    orders and ``earnings`` the lines' totals.
+    """
     rows = store.store_orders.filter(F.col("status").isin(*st.COMPLETE) & in_range("date_created", start, end))
-    agg = rows.groupBy(F.to_date("date_created").alias("day")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total").alias("earnings"))
+    if product_id is None:
+        agg = rows.groupBy(F.to_date("date_created").alias("day")).agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("total").alias("earnings"))
+    else:
+        lines = store.order_items.filter(F.col("product_id") == product_id).select("order_id", "quantity", "total")
+        agg = rows.select(F.col("id").alias("order_id"), F.to_date("date_created").alias("day")) \
+            .join(lines, "order_id").groupBy("day").agg(
+                F.sum("quantity").cast("bigint").alias("orders"), F.sum("total").alias("earnings"))
     days = spine(store.spark, start, end, "day", "day")
     return days.join(agg, "day", "left").select(
         "day", F.coalesce("orders", F.lit(0)).alias("orders"), cents(F.coalesce("earnings", F.lit(0))).alias("earnings"))
