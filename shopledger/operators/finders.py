@@ -92,14 +92,16 @@ SELECT id, status FROM store_orders WHERE id IN (SELECT order_id FROM order_addr
 
 
 def orders_by_product(store: Store, product_id: int = 7, price_id: int = 0) -> DataFrame:
-    """Orders holding a product (label ``product``) and a variant of it (label ``variant``)."""
-    items = store.order_items.filter(F.col("product_id") == product_id)
-    orders = store.store_orders.select("id")
-    product = orders.join(items.select(F.col("order_id").alias("id")), "id", "left_semi") \
-        .select(F.lit("product").alias("label"), "id")
-    variant = orders.join(items.filter(F.col("price_id") == price_id).select(F.col("order_id").alias("id")),
-                          "id", "left_semi").select(F.lit("variant").alias("label"), "id")
-    return product.unionByName(variant)
+    """Orders holding a product (label ``product``) and a variant of it (label ``variant``).
+
+    One pass over the product's lines tags each order with the labels it
+    qualifies for; a semi join against the orders keeps each (label, order) once.
+    """
+    items = store.order_items.filter(F.col("product_id") == product_id).select(
+        F.col("order_id").alias("id"),
+        F.explode(F.array_compact(F.array(F.lit("product"),
+                                          F.when(F.col("price_id") == price_id, F.lit("variant"))))).alias("label"))
+    return items.distinct().join(store.store_orders.select("id"), "id", "left_semi").select("label", "id")
 
 
 ORDERS_BY_PRODUCT_SQL = """
@@ -195,9 +197,8 @@ WHERE o.type = 'sale' AND o.status IN ('complete','publish')
 
 def search_orders(store: Store, texts: Sequence[str] = ("reseller", "42")) -> DataFrame:
     """Orders whose number, email or payment key contains a text (ignoring case);
-    a numeric text also matches the order id exactly."""
-    o = store.store_orders
-    parts = []
+    a numeric text also matches the order id exactly. One scan serves every text."""
+    tags = []
     for text in texts:
         t = text.lower()
         if text.isdigit():
@@ -206,11 +207,8 @@ def search_orders(store: Store, texts: Sequence[str] = ("reseller", "42")) -> Da
             cond = F.lit(False)
             for c in ("order_number", "email", "payment_key"):
                 cond = cond | F.coalesce(F.lower(c).contains(t), F.lit(False))
-        parts.append(o.filter(cond).select(F.lit(text).alias("term"), "id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        tags.append(F.when(cond, F.lit(text)))
+    return store.store_orders.select(F.explode(F.array_compact(F.array(*tags))).alias("term"), "id")
 
 
 SEARCH_ORDERS_SQL = """
@@ -230,13 +228,20 @@ def file_names(products: DataFrame) -> DataFrame:
 
 def search_download_logs(store: Store, ip_prefix: str = "203.0.113.", customer_id: int = 1,
                          file_text: str = "-0.zip") -> DataFrame:
-    """Download log rows by client address prefix, by customer, and by file name text."""
-    d = store.file_downloads
-    by_ip = d.filter(F.col("ip").startswith(ip_prefix)).select(F.lit("ip").alias("search"), "id")
-    by_customer = d.filter(F.col("customer_id") == customer_id).select(F.lit("customer").alias("search"), "id")
-    files = file_names(store.products).filter(F.col("file").contains(file_text)).select("product_id", "file_id")
-    by_file = d.join(files, ["product_id", "file_id"], "left_semi").select(F.lit("file").alias("search"), "id")
-    return by_ip.unionByName(by_customer).unionByName(by_file)
+    """Download log rows by client address prefix, by customer, and by file name text.
+
+    The log is the largest table, so it is read once: matching file entries
+    (a catalogue-sized list) are flagged by a join, and each row is tagged with
+    every search it satisfies.
+    """
+    files = file_names(store.products).filter(F.col("file").contains(file_text)) \
+        .select("product_id", "file_id").distinct().withColumn("_file_hit", F.lit(True))
+    d = store.file_downloads.select("id", "ip", "customer_id", "product_id", "file_id") \
+        .join(files, ["product_id", "file_id"], "left")
+    tags = F.array(F.when(F.col("ip").startswith(ip_prefix), F.lit("ip")),
+                   F.when(F.col("customer_id") == customer_id, F.lit("customer")),
+                   F.when(F.col("_file_hit"), F.lit("file")))
+    return d.select(F.explode(F.array_compact(tags)).alias("search"), "id")
 
 
 SEARCH_DOWNLOAD_LOGS_SQL = """
