@@ -155,3 +155,22 @@ def test_generic_filters_and_paging(spark):
     assert finders.search_rows(o, "7", ["order_number"]).count() == 1
     p = finders.page(o, number=3, offset=2, with_total=True).collect()
     assert [r.id for r in p] == [7, 6, 5] and {r.total_rows for r in p} == {9}
+
+
+def test_legacy_discounts_and_notes(spark):
+    from shopledger.sources.imports import migrate_legacy_discounts, migrate_legacy_notes
+    # made-up legacy records for the test
+    posts = spark.createDataFrame(
+        [(1, "discount", "publish", 0, dt.datetime(2020, 1, 1), None), (2, "discount", "inactive", 0, dt.datetime(2020, 1, 1), None),
+         (3, "note", "publish", 0, dt.datetime(2021, 1, 1), "call back")],
+        "id long, post_type string, post_status string, parent long, post_date timestamp, content string")
+    meta = spark.createDataFrame(
+        [(1, 1, "_discount_code", "save10"), (2, 1, "_discount_amount", "10"), (3, 1, "_discount_type", "Percent"),
+         (4, 1, "_discount_expiration", "0000-00-00 00:00:00"), (5, 1, "_discount_code", "SAVE15"),
+         (6, 2, "_discount_code", "old"), (7, 3, "_note_object_type", "order"), (8, 3, "_note_object_id", "42")],
+        "meta_id long, post_id long, meta_key string, meta_value string")
+    existing = spark.createDataFrame([(2,)], "id long")
+    d = migrate_legacy_discounts(posts, meta, existing).collect()
+    assert [(r.id, r.code, r.status, r.amount_type, r.end_date) for r in d] == [(1, "SAVE15", "active", "percent", None)]
+    n = migrate_legacy_notes(posts, meta).collect()
+    assert [(r.id, r.object_type, r.object_id, r.content) for r in n] == [(3, "order", 42, "call back")]
