@@ -150,11 +150,11 @@ SELECT k.log, k.kept, CAST(count(f.log) AS BIGINT) AS rows FROM k LEFT JOIN f ON
 """
 
 
-def write_retained(store: Store, out: str, as_of: str = "2025-01-01") -> None:
+def write_retained(store: Store, out: str, as_of: str = "2025-01-01", mode: str = "errorifexists") -> None:
     """Write the kept rows of each log under ``out``."""
     dl, ev = retention_flags(store, as_of)
-    dl.filter("kept").drop("kept").write.mode("overwrite").parquet(f"{out}/file_downloads")
-    ev.filter("kept").drop("kept").write.mode("overwrite").parquet(f"{out}/order_events")
+    dl.filter("kept").drop("kept").write.mode(mode).parquet(f"{out}/file_downloads")
+    ev.filter("kept").drop("kept").write.mode(mode).parquet(f"{out}/order_events")
 
 
 # ---------------------------------------------------------------- customers
@@ -195,19 +195,19 @@ UNION ALL SELECT 'file_downloads', 0, CAST(count(*) AS BIGINT) FROM file_downloa
 """
 
 
-def delete_customers(store: Store, out: str) -> None:
+def delete_customers(store: Store, out: str, mode: str = "errorifexists") -> None:
     """Write the four tables without the disabled customers: orders and downloads keep their rows
     but lose the customer link; the customers' aliases are removed."""
     gone = store.store_customers.filter(F.lower(F.trim("status")) == "disabled").select(F.col("id").alias("customer_id"))
     store.store_customers.join(gone.withColumnRenamed("customer_id", "id"), "id", "left_anti") \
-        .write.mode("overwrite").parquet(f"{out}/store_customers")
-    store.customer_emails.join(gone, "customer_id", "left_anti").write.mode("overwrite").parquet(f"{out}/customer_emails")
+        .write.mode(mode).parquet(f"{out}/store_customers")
+    store.customer_emails.join(gone, "customer_id", "left_anti").write.mode(mode).parquet(f"{out}/customer_emails")
     for name in ("store_orders", "file_downloads"):
         t = store.table(name)
         hit = gone.withColumn("_gone", F.lit(True))
         t.join(hit, "customer_id", "left").withColumn(
             "customer_id", F.when(F.col("_gone").isNull(), F.col("customer_id"))).select(*t.columns) \
-            .write.mode("overwrite").parquet(f"{out}/{name}")
+            .write.mode(mode).parquet(f"{out}/{name}")
 
 
 def backfill_customer_emails(store: Store) -> DataFrame:

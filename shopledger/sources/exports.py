@@ -33,7 +33,7 @@ def escape_formulas(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_export(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def write_export(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write an export as CSV: header, every field quoted, CRLF line ends, formulas escaped.
 
     Arrays are joined with ``|``. By default each task writes its own part file
@@ -49,7 +49,7 @@ def write_export(df: DataFrame, path: str, single_file: bool = False, mode: str
         .option("escape", '"').csv(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per line (nested arrays, structs and maps kept)."""
     df.write.mode(mode).json(path)
 

@@ -72,7 +72,7 @@ WHERE id IS NOT NULL AND type IN ('sale', 'refund', 'invoice') AND rate IS NOT N
 """
 
 
-def write_typed_store(store: Store, out: str, mode: str = "overwrite") -> None:
+def write_typed_store(store: Store, out: str, mode: str = "errorifexists") -> None:
     """Write every table, normalised, under ``out``: dated tables partitioned by month of
     creation, the clean orders, and the rejected orders under ``store_orders_quarantine``."""
     clean, rejected = load_orders(store)
