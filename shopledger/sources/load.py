@@ -50,7 +50,8 @@ def order_problems(orders: DataFrame) -> Column:
 
 def load_orders(store: Store) -> tuple[DataFrame, DataFrame]:
     """Clean orders and quarantined orders (with a ``reason`` column)."""
-    o = normalise("store_orders", store.store_orders).withColumn("reason", order_problems(store.store_orders))
+    o = normalise("store_orders", store.store_orders)
+    o = o.withColumn("reason", order_problems(o))
     return o.filter(F.col("reason").isNull()).drop("reason"), o.filter(F.col("reason").isNotNull())
 
 
@@ -68,7 +69,8 @@ SELECT id, CASE WHEN parent <> 0 THEN parent END AS parent,
   CASE WHEN user_id <> 0 THEN user_id END AS user_id, CASE WHEN tax_rate_id <> 0 THEN tax_rate_id END AS tax_rate_id,
   upper(trim(currency)) AS currency, trim(email) AS email, total, rate, date_created
 FROM store_orders
-WHERE id IS NOT NULL AND type IN ('sale', 'refund', 'invoice') AND rate IS NOT NULL AND rate > 0 AND date_created IS NOT NULL
+WHERE id IS NOT NULL AND lower(trim(type)) IN ('sale', 'refund', 'invoice') AND rate IS NOT NULL AND rate > 0
+  AND date_created IS NOT NULL
 """
 
 
