@@ -27,8 +27,11 @@ def norm_email(c: str | Column) -> Column:
 
 
 def latest_statuses(store: Store) -> DataFrame:
-    """The latest status per order from the store's status-change events (ties: largest event id)."""
-    return status_changes(store.order_events).groupBy("order_id").agg(
+    """The latest status per order from the store's status-change events (ties: largest event id).
+
+    An event without a target status cannot set one and is ignored.
+    """
+    return status_changes(store.order_events).filter(F.col("status_to").isNotNull()).groupBy("order_id").agg(
         F.max_by("status_to", F.struct("event_time", "event_id")).alias("new_status"))
 
 
@@ -46,8 +49,9 @@ def merge_status_changes(store: Store) -> DataFrame:
 
 
 MERGE_STATUS_CHANGES_SQL = """
-WITH e AS (SELECT DISTINCT * FROM order_events WHERE source = 'store' AND event_type = 'status_change' AND order_id IS NOT NULL),
-l AS (SELECT order_id, arg_max(status_to, (event_time, event_id)) AS s FROM e GROUP BY 1)
+WITH e AS (SELECT DISTINCT * FROM order_events WHERE source = 'store' AND event_type = 'status_change' AND order_id IS NOT NULL
+           AND status_to IS NOT NULL),
+l AS (SELECT order_id, arg_max_null(status_to, (event_time, event_id)) AS s FROM e GROUP BY 1)
 SELECT o.id, coalesce(l.s, o.status) AS status, coalesce(l.s, o.status) <> o.status AS changed
 FROM store_orders o LEFT JOIN l ON l.order_id = o.id
 """

@@ -71,11 +71,11 @@ def resolve_tax_rates(store: Store) -> DataFrame:
 
 _RATES_SQL = """
 WITH ra AS (SELECT * FROM tax_rates WHERE status = 'active'),
-rr AS (SELECT upper(trim(country)) AS c, upper(trim(state)) AS s, arg_min(id, (date_created, id)) AS id, arg_min(amount, (date_created, id)) AS amount
+rr AS (SELECT upper(trim(country)) AS c, upper(trim(state)) AS s, arg_min_null(id, (date_created, id)) AS id, arg_min_null(amount, (date_created, id)) AS amount
        FROM ra WHERE scope = 'region' GROUP BY 1, 2),
-cr AS (SELECT upper(trim(country)) AS c, arg_max(id, (date_created, id)) AS id, arg_max(amount, (date_created, id)) AS amount
+cr AS (SELECT upper(trim(country)) AS c, arg_max_null(id, (date_created, id)) AS id, arg_max_null(amount, (date_created, id)) AS amount
        FROM ra WHERE scope = 'country' AND state IS NULL GROUP BY 1),
-gr AS (SELECT arg_min(id, (date_created, id)) AS id, arg_min(amount, (date_created, id)) AS amount FROM ra WHERE scope = 'global')
+gr AS (SELECT arg_min_null(id, (date_created, id)) AS id, arg_min_null(amount, (date_created, id)) AS amount FROM ra WHERE scope = 'global')
 """
 
 RESOLVE_TAX_RATES_SQL = _RATES_SQL + """
@@ -139,7 +139,7 @@ def apply_tax(store: Store) -> DataFrame:
 
 
 APPLY_TAX_SQL = _RATES_SQL + """,
-b AS (SELECT order_id, arg_max(country, id) AS country, arg_max(region, id) AS region FROM order_addresses WHERE type = 'billing' GROUP BY 1),
+b AS (SELECT order_id, arg_max_null(country, id) AS country, arg_max_null(region, id) AS region FROM order_addresses WHERE type = 'billing' GROUP BY 1),
 br AS (SELECT b.order_id, CAST(coalesce(rr.amount, cr.amount, gr.amount, 0) AS DECIMAL(18,9)) AS pct
        FROM b LEFT JOIN rr ON rr.c = upper(trim(b.country)) AND rr.s = upper(trim(b.region))
        LEFT JOIN cr ON cr.c = upper(trim(b.country)) LEFT JOIN gr ON true),
@@ -184,7 +184,7 @@ TAX_BY_LOCATION_SQL = """
 WITH ra AS (SELECT * FROM tax_rates WHERE status = 'active'),
 reg AS (SELECT DISTINCT upper(trim(country)) AS c, upper(trim(state)) AS s FROM ra WHERE scope = 'region'),
 cty AS (SELECT DISTINCT upper(trim(country)) AS c FROM ra WHERE scope = 'country'),
-b AS (SELECT order_id, upper(trim(arg_max(country, id))) AS c, upper(trim(arg_max(region, id))) AS s
+b AS (SELECT order_id, upper(trim(arg_max_null(country, id))) AS c, upper(trim(arg_max_null(region, id))) AS s
       FROM order_addresses WHERE type = 'billing' GROUP BY 1),
 o AS (SELECT CASE WHEN type = 'refund' THEN parent ELSE id END AS k, total / rate AS g, tax / rate AS t
       FROM store_orders WHERE type IN ('sale', 'refund')),

@@ -104,10 +104,10 @@ def primary_order_records(store: Store) -> DataFrame:
 
 
 PRIMARY_ORDER_RECORDS_SQL = """
-WITH t AS (SELECT object_id AS order_id, arg_min(transaction_id, (date_created, id)) AS transaction_id,
-                  arg_min(gateway, (date_created, id)) AS gateway
+WITH t AS (SELECT object_id AS order_id, arg_min_null(transaction_id, (date_created, id)) AS transaction_id,
+                  arg_min_null(gateway, (date_created, id)) AS gateway
            FROM order_transactions WHERE object_type = 'order' GROUP BY 1),
-a AS (SELECT order_id, arg_max(country, id) AS country, arg_max(region, id) AS region FROM order_addresses WHERE type = 'billing' GROUP BY 1)
+a AS (SELECT order_id, arg_max_null(country, id) AS country, arg_max_null(region, id) AS region FROM order_addresses WHERE type = 'billing' GROUP BY 1)
 SELECT o.id AS order_id, t.transaction_id, t.gateway, upper(trim(a.country)) AS country, a.region
 FROM store_orders o LEFT JOIN t ON t.order_id = o.id LEFT JOIN a ON a.order_id = o.id
 """
@@ -125,7 +125,7 @@ def enforce_single_current(store: Store, table: str = "customer_emails", key: st
 
 
 ENFORCE_SINGLE_CURRENT_SQL = """
-WITH w AS (SELECT customer_id, arg_max(id, (date_created, id)) AS win FROM customer_emails WHERE type = 'primary' GROUP BY 1)
+WITH w AS (SELECT customer_id, arg_max_null(id, (date_created, id)) AS win FROM customer_emails WHERE type = 'primary' GROUP BY 1)
 SELECT e.id, e.customer_id, CASE WHEN e.type = 'primary' AND e.id <> w.win THEN 'secondary' ELSE e.type END AS type
 FROM customer_emails e LEFT JOIN w ON w.customer_id = e.customer_id
 """

@@ -73,7 +73,8 @@ def export_orders(store: Store) -> DataFrame:
         .agg(F.max_by(F.struct("country", "region"), "id").alias("a"))
     lines = store.order_items.groupBy(F.col("order_id").alias("id")).agg(
         F.array_sort(F.collect_list(F.struct("cart_index", "id", "product_name"))).alias("l"))
-    codes = store.order_adjustments.filter((F.col("type") == "discount") & (F.col("object_type") == "order")) \
+    codes = store.order_adjustments.filter((F.col("type") == "discount") & (F.col("object_type") == "order")
+                                           & F.col("description").isNotNull()) \
         .groupBy(F.col("object_id").alias("id")).agg(
             F.array_sort(F.collect_list(F.struct("id", "description"))).alias("d"))
     tx = store.order_transactions.filter(F.col("object_type") == "order").groupBy(F.col("object_id").alias("id")) \
@@ -92,12 +93,12 @@ def export_orders(store: Store) -> DataFrame:
 
 EXPORT_ORDERS_CSV_SQL = """
 WITH s AS (SELECT * FROM store_orders WHERE type = 'sale' AND status <> 'trash'),
-a AS (SELECT order_id, arg_max(country, id) AS country, arg_max(region, id) AS region FROM order_addresses WHERE type = 'billing' GROUP BY 1),
+a AS (SELECT order_id, arg_max_null(country, id) AS country, arg_max_null(region, id) AS region FROM order_addresses WHERE type = 'billing' GROUP BY 1),
 l AS (SELECT order_id, string_agg(product_name, ' | ' ORDER BY cart_index, id) AS products FROM order_items GROUP BY 1),
 d AS (SELECT object_id, string_agg(description, ', ' ORDER BY id) AS codes FROM order_adjustments
       WHERE type = 'discount' AND object_type = 'order' GROUP BY 1),
 r AS (SELECT parent, sum(total) AS rt FROM store_orders WHERE type = 'refund' GROUP BY 1),
-t AS (SELECT object_id, arg_min(transaction_id, (date_created, id)) AS tx FROM order_transactions WHERE object_type = 'order' GROUP BY 1)
+t AS (SELECT object_id, arg_min_null(transaction_id, (date_created, id)) AS tx FROM order_transactions WHERE object_type = 'order' GROUP BY 1)
 SELECT s.id, s.order_number, CASE WHEN s.status = 'publish' THEN 'complete' ELSE s.status END AS status, s.customer_id,
   c.name AS customer_name, a.country, a.region, l.products, coalesce(d.codes, 'none') AS discount_codes,
   CAST(round(s.total, 2) AS DECIMAL(20,2)) AS total, CAST(round(abs(coalesce(r.rt, 0)), 2) AS DECIMAL(20,2)) AS refunded,
@@ -125,7 +126,7 @@ def export_taxed_orders(store: Store, country: str = "US", region: str | None =
 
 
 EXPORT_TAXED_ORDERS_SQL = """
-WITH p AS (SELECT order_id, arg_max(upper(trim(country)), id) AS country, arg_max(upper(trim(region)), id) AS region
+WITH p AS (SELECT order_id, arg_max_null(upper(trim(country)), id) AS country, arg_max_null(upper(trim(region)), id) AS region
            FROM order_addresses WHERE upper(trim(country)) = 'US' AND upper(trim(region)) = 'CA' GROUP BY 1),
 r AS (SELECT parent, sum(tax) AS rt FROM store_orders WHERE type = 'refund' GROUP BY 1)
 SELECT s.id, CASE WHEN s.status = 'publish' THEN 'complete' ELSE s.status END AS status, p.country, p.region,
@@ -369,7 +370,8 @@ def order_documents(store: Store) -> DataFrame:
                                              "quantity", "total"))).alias("l"))
     fees = order_fees(store).groupBy(F.col("order_id").alias("id")).agg(
         F.array_sort(F.collect_list(F.struct("adjustment_id", "type_key", "total"))).alias("f"))
-    disc = store.order_adjustments.filter((F.col("type") == "discount") & (F.col("object_type") == "order")) \
+    disc = store.order_adjustments.filter((F.col("type") == "discount") & (F.col("object_type") == "order")
+                                          & F.col("description").isNotNull()) \
         .groupBy(F.col("object_id").alias("id"), F.trim("description").alias("code")).agg(F.sum("total").alias("amt")) \
         .groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("code", "amt"))).alias("discounts"))
     j = sales.join(prods, "id", "left").join(fees, "id", "left").join(disc, "id", "left")
@@ -393,7 +395,7 @@ fe AS (SELECT CASE WHEN a.object_type = 'order_item' THEN i.order_id ELSE a.obje
        FROM order_adjustments a LEFT JOIN order_items i ON a.object_type = 'order_item' AND i.id = a.object_id WHERE a.type = 'fee'),
 f AS (SELECT order_id, list({'type_key': type_key, 'total': total} ORDER BY id) AS fees FROM fe GROUP BY 1),
 d0 AS (SELECT object_id, trim(description) AS code, CAST(sum(total) AS DECIMAL(28,9)) AS amt FROM order_adjustments
-       WHERE type = 'discount' AND object_type = 'order' GROUP BY 1, 2),
+       WHERE type = 'discount' AND object_type = 'order' AND description IS NOT NULL GROUP BY 1, 2),
 d AS (SELECT object_id, map_from_entries(list({'k': code, 'v': amt})) AS discounts FROM d0 GROUP BY 1)
 SELECT s.id, s.total, s.tax, coalesce(l.products, []) AS products, coalesce(f.fees, []) AS fees,
   coalesce(d.discounts, MAP {}) AS discounts
