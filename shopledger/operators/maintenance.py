@@ -154,6 +154,22 @@ SELECT k.log, k.kept, CAST(count(f.log) AS BIGINT) AS rows FROM k LEFT JOIN f ON
 """
 
 
+def older_than(df: DataFrame, time_col: str, days: int, as_of: str) -> DataFrame:
+    """Rows strictly older than ``as_of`` minus ``days`` (none when ``days <= 0``): any log, any period."""
+    if days <= 0:
+        return df.limit(0)
+    return df.filter(F.col(time_col) < ts_lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS"))
+
+
+def expired_sessions(sessions: DataFrame, as_of: str, saved_cart_days: int = 7) -> DataFrame:
+    """Shopper sessions to drop: expired (epoch ``session_expiry`` before ``as_of``), or saved carts
+    (``session_key`` starting with ``cart_``) older than a week."""
+    expired = F.timestamp_seconds(F.col("session_expiry")) < ts_lit(as_of)
+    stale_cart = F.col("session_key").startswith("cart_") & (
+        F.timestamp_seconds(F.col("session_expiry")) < ts_lit(as_of) - F.expr(f"INTERVAL {int(saved_cart_days)} DAYS"))
+    return sessions.filter(expired | stale_cart)
+
+
 def write_retained(store: Store, out: str, as_of: str = "2025-01-01", mode: str = "errorifexists") -> None:
     """Write the kept rows of each log under ``out``."""
     dl, ev = retention_flags(store, as_of)

@@ -15,6 +15,7 @@ from shopledger.functions import statuses as st
 from shopledger.functions.dates import ts_lit
 from shopledger.functions.frames import first_by, with_totals
 from shopledger.functions.money import cents, to_store
+from shopledger.operators.windows import dense_sequence
 from shopledger.sources.store import Store
 
 
@@ -63,6 +64,30 @@ def resolve_rates(places: DataFrame, rates: DataFrame, country: str = "country",
         .when(F.col("_gid").isNotNull(), "global").otherwise("none").alias("level"))
 
 
+def migrate_tax_rates(legacy: DataFrame, existing: DataFrame) -> DataFrame:
+    """Legacy tax-rate records (``country``, ``state``, ``rate`` as a percent, ``global`` flag) to
+    tax_rates rows: region scope with a state, country scope without, global for the store-wide rate.
+
+    Rates already present for the same place and amount are skipped; new ids
+    continue after the largest existing id in place order.
+    """
+    rows = legacy.select(up("country").alias("country"), up("state").alias("state"),
+                         F.col("rate").try_cast("decimal(18,9)").alias("amount"),
+                         F.coalesce(F.col("global"), F.lit(False)).alias("global"))
+    rows = rows.select(F.when(F.col("global"), F.lit(None)).otherwise(F.col("country")).alias("country"),
+                       F.when(F.col("global"), F.lit(None)).otherwise(F.nullif(F.col("state"), F.lit(""))).alias("state"),
+                       "amount",
+                       F.when(F.col("global"), "global").when(F.nullif(F.col("state"), F.lit("")).isNotNull(), "region")
+                       .otherwise("country").alias("scope")).filter(F.col("amount").isNotNull()).distinct()
+    have = existing.select(up("country").alias("country"), up("state").alias("state"), "amount", "scope")
+    new = rows.join(have, [rows[c].eqNullSafe(have[c]) for c in ("country", "state", "amount", "scope")], "left_anti")
+    top = existing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    numbered = with_totals(dense_sequence(new.withColumn("_c", F.coalesce("country", F.lit(""))).withColumn(
+        "_s", F.coalesce("state", F.lit(""))), ["scope", "_c", "_s", "amount"], name="_k"), top)
+    return numbered.select((F.col("_max") + F.col("_k")).alias("id"), "country", "state", "amount", "scope",
+                           F.lit("active").alias("status"), F.lit("migrated").alias("source"))
+
+
 def resolve_tax_rates(store: Store) -> DataFrame:
     """Applicable tax rate of every order address: region, else country, else global, else none."""
     a = store.order_addresses.select(F.col("id").alias("address_id"), "order_id", "country", "region")

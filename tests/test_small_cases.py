@@ -174,3 +174,24 @@ def test_legacy_discounts_and_notes(spark):
     assert [(r.id, r.code, r.status, r.amount_type, r.end_date) for r in d] == [(1, "SAVE15", "active", "percent", None)]
     n = migrate_legacy_notes(posts, meta).collect()
     assert [(r.id, r.object_type, r.object_id, r.content) for r in n] == [(3, "order", 42, "call back")]
+
+
+def test_tax_rate_migration_and_session_retention(spark):
+    from shopledger.operators.maintenance import expired_sessions, older_than
+    from shopledger.operators.pricing import migrate_tax_rates
+    legacy = spark.createDataFrame([("us", "ca", "9.5", False), ("US", "", "19", False), ("", "", "3", True),
+                                    ("DE", None, "19", False)],
+                                   "country string, state string, rate string, global boolean")
+    existing = make_store(spark, tax_rates=[dict(id=5, country="DE", state=None, amount="19", scope="country",
+                                                 status="active")]).tax_rates
+    got = sorted((r.id, r.country, r.state, r.scope, r.amount) for r in migrate_tax_rates(legacy, existing).collect())
+    assert sorted((g[1:4] for g in got), key=repr) == sorted([(None, None, "global"), ("US", None, "country"),
+                                                  ("US", "CA", "region")], key=repr)
+    assert sorted(g[0] for g in got) == [6, 7, 8]
+    # made-up sessions for the test
+    sessions = spark.createDataFrame([("a", "cart_1", 1_700_000_000), ("b", "sess", 1_900_000_000),
+                                      ("c", "cart_2", 1_735_000_000)],
+                                     "session_id string, session_key string, session_expiry long")
+    assert sorted(r.session_id for r in expired_sessions(sessions, "2025-01-01").collect()) == ["a", "c"]
+    logs = spark.createDataFrame([(dt.datetime(2024, 1, 1),), (dt.datetime(2024, 12, 31),)], "t timestamp")
+    assert older_than(logs, "t", 30, "2025-01-01").count() == 1 and older_than(logs, "t", 0, "2025-01-01").count() == 0
