@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from shopledger.functions.text import clean_amount, explode_list, format_amount, mask_email
