@@ -468,7 +468,22 @@ def affected_keys(store: Store, after: DataFrame | None = None) -> DataFrame:
     """
     before = store.store_orders
     if after is None:
-        after = apply_statuses(before, merge_status_changes(store))
+        # only statuses change: the changed orders are those whose merged status differs
+        ids = merge_status_changes(store).filter("changed").select("id")
+        changed = before.join(ids, "id", "left_semi").select(
+            "id", F.col("customer_id").alias("b_customer_id"), F.col("customer_id").alias("a_customer_id"))
+    else:
+        changed = _changed_orders(before, after)
+    customers = changed.select(F.explode(F.array("b_customer_id", "a_customer_id")).alias("key")) \
+        .filter(F.col("key").isNotNull() & (F.col("key") != 0)).distinct() \
+        .select(F.lit("customer").alias("kind"), "key")
+    products = store.order_items.join(changed.select(F.col("id").alias("order_id")), "order_id", "left_semi") \
+        .select(F.col("product_id").alias("key")).distinct().select(F.lit("product").alias("kind"), "key")
+    return customers.unionByName(products)
+
+
+def _changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders whose status, amounts, rate or owner differ between two versions (new pending ones ignored)."""
     cols = ["status", "subtotal", "discount", "tax", "total", "rate", "customer_id"]
     b = before.select("id", *[F.col(c).alias(f"b_{c}") for c in cols])
     a = after.select("id", *[F.col(c).alias(f"a_{c}") for c in cols])
@@ -477,13 +492,7 @@ def affected_keys(store: Store, after: DataFrame | None = None) -> DataFrame:
     for c in cols:
         diff = diff | ~F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
     new_pending = F.col("b_status").isNull() & (F.col("a_status") == "pending")
-    changed = j.filter(diff & ~new_pending)
-    customers = changed.select(F.explode(F.array("b_customer_id", "a_customer_id")).alias("key")) \
-        .filter(F.col("key").isNotNull() & (F.col("key") != 0)).distinct() \
-        .select(F.lit("customer").alias("kind"), "key")
-    products = store.order_items.join(changed.select(F.col("id").alias("order_id")), "order_id", "left_semi") \
-        .select(F.col("product_id").alias("key")).distinct().select(F.lit("product").alias("kind"), "key")
-    return customers.unionByName(products)
+    return j.filter(diff & ~new_pending)
 
 
 def apply_changes(df: DataFrame, changes: DataFrame, key: str = "id", version: str = "version",

@@ -85,3 +85,11 @@ def test_completion_stamps_are_stable(spark, small):
         .withColumn("date_refundable", F.coalesce("dr", "date_refundable")).drop("dc", "dr")
     second = maintenance.complete_orders(store.with_tables(store_orders=stamped))
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_affected_keys_shortcut_matches_full_comparison(spark, small):
+    store = open_store(spark, small)
+    after = maintenance.apply_statuses(store.store_orders, maintenance.merge_status_changes(store))
+    quick = sorted(tuple(r) for r in maintenance.affected_keys(store).collect())
+    full = sorted(tuple(r) for r in maintenance.affected_keys(store, after).collect())
+    assert quick == full and len(quick) > 0
