@@ -75,8 +75,12 @@ WHERE id IS NOT NULL AND lower(trim(type)) IN ('sale', 'refund', 'invoice') AND
 
 
 def write_typed_store(store: Store, out: str, mode: str = "errorifexists") -> None:
-    """Write every table, normalised, under ``out``: dated tables partitioned by month of
-    creation, the clean orders, and the rejected orders under ``store_orders_quarantine``."""
+    """Write every table, normalised, under ``out`` as ``<table>.parquet``: dated tables partitioned
+    by month of creation, the clean orders, and the rejected orders as ``store_orders_quarantine``.
+
+    The folder can be opened again with :func:`shopledger.sources.store.open_store`; reports
+    filtering on a date range then also skip whole month folders.
+    """
     clean, rejected = load_orders(store)
     month = F.date_format("date_created", "yyyy-MM")
     for name in SCHEMAS:
@@ -91,5 +95,5 @@ def write_typed_store(store: Store, out: str, mode: str = "errorifexists") -> No
         writer = df.write.mode(mode)
         if "month" in df.columns:
             writer = writer.partitionBy("month")
-        writer.parquet(os.path.join(out, name))
-    rejected.write.mode(mode).parquet(os.path.join(out, "store_orders_quarantine"))
+        writer.parquet(os.path.join(out, f"{name}.parquet"))
+    rejected.write.mode(mode).parquet(os.path.join(out, "store_orders_quarantine.parquet"))

@@ -15,12 +15,15 @@ def test_typed_store_is_partitioned_by_month_with_quarantine(spark, small, tmp_p
     store = open_store(spark, small)
     out = str(tmp_path / "typed")
     load.write_typed_store(store, out)
-    months = glob.glob(os.path.join(out, "store_orders", "month=*"))
+    months = glob.glob(os.path.join(out, "store_orders.parquet", "month=*"))
     assert len(months) >= 12
-    back = spark.read.parquet(os.path.join(out, "store_orders"))
+    back = spark.read.parquet(os.path.join(out, "store_orders.parquet"))
     assert back.filter(F.col("customer_id") == 0).count() == 0
     assert back.filter(F.col("status") == "publish").count() == 0
     assert back.count() == load.load_store(store).count()
+    from shopledger.operators import series
+    again = series.earnings_series(open_store(spark, out))
+    assert sorted(again.collect()) == sorted(series.earnings_series(store).collect())
 
 
 def test_quarantine_keeps_bad_orders_with_a_reason(spark):
