@@ -96,3 +96,11 @@ def test_affected_keys_shortcut_matches_full_comparison(spark, small):
     quick = sorted(tuple(r) for r in maintenance.affected_keys(store).collect())
     full = sorted(tuple(r) for r in maintenance.affected_keys(store, after).collect())
     assert quick == full and len(quick) > 0
+
+
+def test_command_line_writes_a_job(spark, small, tmp_path):
+    from shopledger.__main__ import main
+    out = str(tmp_path / "taxes")
+    assert main(["tax_by_year", small, "--out", out, "--format", "csv"]) == 0
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == ["year", "tax"] and back.count() >= 1
