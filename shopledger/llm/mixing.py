@@ -131,7 +131,7 @@ def mixture(docs: DataFrame, weights: Sequence[float], share: float, block: int,
     sources = plan_sources(docs, weights, share, block)
     known = spark.createDataFrame([(x.source if isinstance(x.source, str) else None, x.ix, x.source_size, x.target)
                                    for x in sources.itertuples()], "of string, ix long, source_size long, target double")
-    placed = saved(place(docs, known), "placed")
+    placed = place(docs, known)
     taken = draws(spark, sources, shards, seed).select("ix", "block", "pass")
     return placed, pieces(placed, block).join(taken, ["ix", "block"])
 

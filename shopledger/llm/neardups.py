@@ -86,36 +86,40 @@ def groups(nodes: DataFrame, shape: tuple[int, int]) -> DataFrame:
     return saved(rows.join(shared, "key"), "groups")
 
 
-def pairs_within(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the members of each small group whose signatures and sizes allow a link."""
+def pairs_within(members: DataFrame, nodes: DataFrame, closest: bool) -> DataFrame:
+    """Pairs (a, b) from each small group whose signatures and sizes allow a link.
+
+    Only nodes of different components are paired; with ``closest`` every node
+    only with the most similar one after it.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = set()
             for group in batch["members"]:
-                rows = group.as_py()
-                ids = np.array([r["node"] for r in rows])
-                size = np.array([r["n_shingles"] for r in rows])
-                sigs = np.frombuffer(b"".join(r["sig"] for r in rows), np.uint8).reshape(len(rows), -1)
+                rows = group.values
+                ids, size, part = (rows.field(k).to_numpy() for k in ("node", "n_shingles", "component"))
+                sigs = np.frombuffer(b"".join(rows.field("sig").to_pylist()), np.uint8).reshape(len(rows), -1)
                 for i in range(len(rows) - 1):
-                    near = (sigs[i + 1:] == sigs[i]).sum(axis=1) >= ALIKE
+                    same = (sigs[i + 1:] == sigs[i]).sum(axis=1)
+                    near = (same >= ALIKE) & (part[i + 1:] != part[i])
                     near &= 100 * np.minimum(size[i + 1:], size[i]) >= PERCENT * np.maximum(size[i + 1:], size[i])
+                    if closest and near.any():
+                        near = np.arange(len(near)) == np.argmax(same * near)
                     found |= {(min(x, ids[i]), max(x, ids[i])) for x in ids[i + 1:][near]}
             a, b = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return members.where(F.col("n") <= SMALL).join(nodes, "node").groupBy("key") \
-        .agg(F.collect_list(F.struct("node", "n_shingles", "sig")).alias("members")).select("members") \
-        .mapInArrow(compare, "a long, b long").distinct()
+    mixed_groups = members.where(F.col("n") <= SMALL).join(nodes, "node").groupBy("key") \
+        .agg(F.collect_list(F.struct("node", "n_shingles", "sig", "component")).alias("members"),
+             F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return mixed_groups.select("members").mapInArrow(compare, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = saved(pairs.where("a <> b").distinct(), "pairs")
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = saved(shingle_sets(docs.join(ids, "doc_id", "left_semi")), "sets")
     both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b") \
+    return pairs.where("a <> b").distinct().join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b") \
         .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a") \
         .withColumn("both", both).where(100 * F.col("both") >= PERCENT * (F.size("x") + F.size("y") - F.col("both"))) \
         .select("a", "b")
@@ -124,11 +128,11 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def find_components(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept), one row per row of ``docs`` (doc_id, text).
 
-    Equal texts are one node of the graph, so copies are never compared. Groups
-    of up to ``SMALL`` nodes are compared pair by pair. Larger ones hold many
-    versions of one text: longer keys split them, and what even these leave
-    together hangs on the group's smallest node, then only documents that are
-    still in different components are compared.
+    Equal texts are one node of the graph, so copies are never compared. At
+    first each node meets only its closest partner in every small group, and
+    the smallest node in groups that even the longer keys leave large. This
+    joins most versions of a text. Afterwards all remaining pairs of different
+    components are compared, so no link between two components is missed.
 
     Texts without words are linked with nothing. Rows without ``doc_id`` are
     linked with nothing either and kept. Repeated rows get the same result.
@@ -141,17 +145,24 @@ def find_components(docs: DataFrame) -> DataFrame:
     crowd = members.where(F.col("n") > SMALL).select("node").distinct()
     crowded = groups(nodes.select("node", "sig").join(crowd, "node", "left_semi"), CROWDED)
     large = crowded.where(F.col("n") > SMALL)
-    kinds = nodes.select("node", "n_shingles", "sig")
-    links = saved(confirmed(pairs_within(members, kinds).union(pairs_within(crowded, kinds))
-                            .union(large.select(F.col("least").alias("a"), F.col("node").alias("b"))), docs), "links")
+    sets = saved(shingle_sets(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")), "sets")
+
+    kinds = nodes.select("node", "n_shingles", "sig").withColumn("component", F.col("node"))
+    pairs = pairs_within(members, kinds, True).union(pairs_within(crowded, kinds, True)) \
+        .union(large.select(F.col("least").alias("a"), F.col("node").alias("b")))
+    links = saved(confirmed(pairs, sets), "links")
     found = saved(components(links), "components")
-    apart = large.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_keys = apart.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    apart = saved(apart.join(mixed_keys.select("key", "x"), "key"), "apart")
-    if not apart.isEmpty():
-        others = apart.where("component <> x").select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-        more = apart.join(others, "key").where("component <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-        found = saved(components(links.union(confirmed(more, docs))), "components")
+
+    kinds = kinds.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = large.select("key", "node").join(kinds.select("node", "component"), "node")
+    split = apart.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    apart = saved(apart.join(split.select("key", "x"), "key"), "apart")
+    others = apart.where("component <> x").select("key", F.col("node").alias("b"), F.col("component").alias("other"))
+    across = apart.join(others, "key").where("component <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+    more = saved(confirmed(pairs_within(members, kinds, False).union(pairs_within(crowded, kinds, False)).union(across), sets), "links")
+    if not more.isEmpty():
+        found = saved(components(links.union(more)), "components")
+
     names = nodes.select("same", "node").join(found, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
     linked = rows.where("same IS NOT NULL AND doc_id IS NOT NULL").join(names, "same")
     alone = rows.where("same IS NULL OR doc_id IS NULL").withColumn("component", F.col("doc_id"))
