@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions import statuses as st
@@ -359,7 +359,7 @@ def discount_use_counts(store: Store) -> DataFrame:
     """Discount ``use_count`` raised by the number of distinct completed sales using each code."""
     done = completion_events(store).select(F.col("order_id").alias("object_id"))
     sales = store.store_orders.filter(F.col("type") == "sale").select(F.col("id").alias("object_id"))
-    used = store.order_adjustments.filter(F.col("type") == "discount").join(done, "object_id", "left_semi") \
+    used = store.order_adjustments.filter((F.col("type") == "discount") & (F.col("object_type") == "order")).join(done, "object_id", "left_semi") \
         .join(sales, "object_id", "left_semi") \
         .groupBy(F.col("type_id").alias("id")).agg(F.count_distinct("object_id").alias("_n"))
     return store.discounts.join(used, "id", "left").select(
@@ -367,15 +367,19 @@ def discount_use_counts(store: Store) -> DataFrame:
 
 
 def align_item_statuses(store: Store) -> DataFrame:
-    """Items of completed sales that are not deliverable take status complete."""
+    """Items of completed sales that are not deliverable take status complete; refunded items stay refunded."""
     done = completion_events(store).select("order_id")
     items = store.order_items
-    hit = items.join(done, "order_id", "left_semi").filter(~F.col("status").isin(*st.DELIVERABLE)).select("id") \
+    hit = items.join(done, "order_id", "left_semi").filter(~F.col("status").isin("refunded", *st.DELIVERABLE)).select("id") \
         .withColumn("_fix", F.lit(True))
     return items.join(hit, "id", "left").withColumn(
         "status", F.when(F.col("_fix"), F.lit("complete")).otherwise(F.col("status"))).select(*items.columns)
 
 
+#: Start of the year 10000 in epoch seconds; larger numbers are no dates.
+LAST_SECOND = 253_402_300_800
+
+
 def promote_meta_dates(store: Store, key: str = "_complete_actions_run") -> DataFrame:
     """Move the epoch-seconds completion attribute from meta into ``date_actions_run``.
 
@@ -384,8 +388,8 @@ def promote_meta_dates(store: Store, key: str = "_complete_actions_run") -> Data
     """
     o = store.store_orders
     vals = F.transform(F.filter("meta", lambda m: (m["meta_key"] == key) & F.trim(m["meta_value"]).rlike("^[0-9]+$")),
-                       lambda m: F.trim(m["meta_value"]).cast("bigint"))
-    best = F.array_max(vals)
+                       lambda m: F.trim(m["meta_value"]).try_cast("bigint"))
+    best = F.array_max(F.filter(vals, lambda v: v < LAST_SECOND))
     return o.select("id", F.coalesce(F.timestamp_seconds(best), F.col("date_actions_run")).alias("date_actions_run"),
                     best.isNotNull().alias("promoted"))
 
@@ -418,6 +422,7 @@ def account_emails(store: Store) -> DataFrame:
 
 def sync_customer_identity(store: Store, accounts: DataFrame | None = None) -> DataFrame:
     """Customers whose account email changed take the new email, unless another customer holds it.
+    Of several customers who would take one email, the lowest id gets it.
 
     Returns one row per customer with an account: its old and new email,
     whether it changed, and whether the change was blocked by another customer.
@@ -429,7 +434,8 @@ def sync_customer_identity(store: Store, accounts: DataFrame | None = None) -> D
     j = c.join(accounts.select("user_id", F.col("email").alias("account_email")), "user_id") \
         .withColumn("_e", norm_email("account_email")).join(holders, "_e", "left")
     differs = norm_email("email") != F.col("_e")
-    blocked = differs & F.col("_holder").isNotNull() & (F.col("_holder") != F.col("id"))
+    first = F.row_number().over(Window.partitionBy("_e", differs).orderBy("id")) == 1
+    blocked = differs & ((F.col("_holder").isNotNull() & (F.col("_holder") != F.col("id"))) | ~first)
     return j.select("id", "user_id", F.trim("email").alias("old_email"),
                     F.when(differs & ~blocked, F.col("account_email")).otherwise(F.trim("email")).alias("email"),
                     (differs & ~blocked).alias("changed"), blocked.alias("blocked"))

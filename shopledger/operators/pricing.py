@@ -280,6 +280,7 @@ def allocate_discounts(store: Store) -> DataFrame:
     code's amount (store currency, times the order's rate, in cents) is shared
     by subtotal over the eligible lines in cart order, each share rounded and
     the last eligible line taking the remainder, so the shares add up exactly.
+    Where rounding up would exceed the amount, later lines get less.
     A line's codes then apply in discount id order and the latest are trimmed
     so that the line's total discount never exceeds its subtotal.
     """
@@ -293,7 +294,9 @@ def allocate_discounts(store: Store) -> DataFrame:
     flat = pairs.withColumn("_share", F.coalesce(share, F.lit(0).cast("decimal(38,2)"))) \
         .withColumn("_is_last", F.row_number().over(last_w) == 1) \
         .withColumn("_others", F.sum(F.when(~F.col("_is_last"), F.col("_share")).otherwise(0)).over(code_w)) \
-        .withColumn("_flat", F.when(F.col("_is_last"), flat_amount - F.col("_others")).otherwise(F.col("_share")))
+        .withColumn("_given", F.sum("_share").over(code_w.orderBy("cart_index", "item_id").rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_flat", F.when(F.col("_is_last"), flat_amount - F.least("_others", flat_amount))
+                    .otherwise(F.least("_share", F.greatest(flat_amount - F.col("_given") + F.col("_share"), F.lit(0)))))
     raw = F.when(F.col("amount_type") == "percent", cents(F.col("subtotal") * F.col("amount") / 100)) \
         .otherwise(F.col("_flat"))
     line_w = Window.partitionBy("item_id").orderBy("discount_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -315,9 +318,10 @@ f2 AS (SELECT *, CASE WHEN tn = 0 THEN 0 ELSE CAST(
                THEN (2 * CAST(fa * 100 AS HUGEINT) * sn + tn) // (2 * tn)
                ELSE -((2 * -(CAST(fa * 100 AS HUGEINT) * sn) + tn) // (2 * tn)) END AS DECIMAL(38,0)) * 0.01 END AS sh
        FROM f),
-g AS (SELECT *, sum(CASE WHEN is_last THEN 0 ELSE sh END) OVER (PARTITION BY order_id, discount_id) AS others FROM f2),
+g AS (SELECT *, sum(CASE WHEN is_last THEN 0 ELSE sh END) OVER (PARTITION BY order_id, discount_id) AS others,
+        sum(sh) OVER (PARTITION BY order_id, discount_id ORDER BY cart_index, item_id ROWS UNBOUNDED PRECEDING) - sh AS given FROM f2),
 h AS (SELECT *, CASE WHEN amount_type = 'percent' THEN round(CAST(subtotal AS DECIMAL(38,9)) * CAST(amount AS DECIMAL(38,9)) * 0.01, 2)
-                     WHEN is_last THEN fa - others ELSE sh END AS raw FROM g),
+                     WHEN is_last THEN fa - least(others, fa) ELSE least(sh, greatest(fa - given, 0)) END AS raw FROM g),
 k AS (SELECT *, sum(raw) OVER (PARTITION BY item_id ORDER BY discount_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - raw AS before FROM h)
 SELECT item_id, discount_id, CAST(round(least(greatest(raw, 0), greatest(subtotal - before, 0)), 2) AS DECIMAL(38,2)) AS allocated FROM k
 """

@@ -35,8 +35,9 @@ def fill_gaps(agg: DataFrame, spark, start: str, end: str, grain: str,
     else:
         frame = spine(spark, start, end, grain)
     keys = ["bucket", *by]
-    out = frame.join(agg, keys, "left")
     measures = [c for c in agg.columns if c not in keys]
+    same = [F.col(f"f.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys]
+    out = frame.alias("f").join(agg.alias("a"), same, "left").select(*[F.col(f"f.{k}") for k in keys], *[F.col(f"a.{m}") for m in measures])
     defaults = defaults or {}
     return out.select(*keys, *[F.coalesce(F.col(m), F.lit(defaults.get(m, 0))).cast(
         agg.schema[m].dataType).alias(m) for m in measures])

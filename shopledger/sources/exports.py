@@ -409,8 +409,7 @@ def customer_documents(store: Store) -> DataFrame:
     name = F.trim("name")
     pos = F.instr(name, " ")
     first = F.when(pos > 0, F.substring(name, 1, pos - 1)).otherwise(name)
-    last = F.when(pos > 0, F.expr("substring(trim(name), instr(trim(name), ' ') + 1)")).otherwise(
-        F.when(F.col("name").isNotNull(), F.lit("")))
+    last = F.when(pos > 0, F.expr("substring(trim(name), instr(trim(name), ' ') + 1)")).otherwise("")
     own = c.select(F.col("id").alias("customer_id"), F.lower(F.trim("email")).alias("own"))
     other = store.customer_emails.select("customer_id", F.trim("email").alias("e")).join(own, "customer_id", "left") \
         .filter(F.col("own").isNull() | (F.lower("e") != F.col("own"))) \
@@ -430,7 +429,7 @@ d AS (SELECT customer_id, count(*) AS n FROM file_downloads GROUP BY 1)
 SELECT c.id,
   CASE WHEN position(' ' IN trim(c.name)) > 0 THEN substr(trim(c.name), 1, position(' ' IN trim(c.name)) - 1) ELSE trim(c.name) END AS first_name,
   CASE WHEN position(' ' IN trim(c.name)) > 0 THEN substr(trim(c.name), position(' ' IN trim(c.name)) + 1)
-       WHEN c.name IS NOT NULL THEN '' END AS last_name,
+       ELSE '' END AS last_name,
   coalesce(o.other, []) AS other_emails, c.purchase_count, c.purchase_value, CAST(coalesce(d.n, 0) AS BIGINT) AS downloads
 FROM store_customers c LEFT JOIN o ON o.customer_id = c.id LEFT JOIN d ON d.customer_id = c.id
 """

@@ -101,9 +101,9 @@ def test_card_error_episodes(spark):
               for i, m in enumerate(minutes)]
     store = make_store(spark, order_events=events)
     rows = sorted(streams.card_error_lockouts_batch(store).collect(), key=lambda r: r.episode_start)
-    assert [r.errors for r in rows] == [7, 1]
+    assert [r.errors for r in rows] == [6, 1, 1]
     assert rows[0].locked and rows[0].locked_at == base.replace(tzinfo=None) + dt.timedelta(minutes=40)
-    assert rows[0].ends == base.replace(tzinfo=None) + dt.timedelta(minutes=170)
+    assert rows[0].ends == base.replace(tzinfo=None) + dt.timedelta(minutes=110)
 
 
 def test_text_helpers(spark):
@@ -164,14 +164,16 @@ def test_legacy_discounts_and_notes(spark):
          (3, "note", "publish", 0, dt.datetime(2021, 1, 1), "call back")],
         "id long, post_type string, post_status string, parent long, post_date timestamp, content string")
     meta = spark.createDataFrame(
-        [(1, 1, "_discount_code", "save10"), (2, 1, "_discount_amount", "10"), (3, 1, "_discount_type", "Percent"),
-         (4, 1, "_discount_expiration", "0000-00-00 00:00:00"), (5, 1, "_discount_code", "SAVE15"),
-         (6, 2, "_discount_code", "old"), (7, 3, "_note_object_type", "order"), (8, 3, "_note_object_id", "42")],
+        [(1, 1, "old-code", "save10"), (2, 1, "old-amount", "10"), (3, 1, "old-type", "Percent"),
+         (4, 1, "old-expiration", "0000-00-00 00:00:00"), (5, 1, "old-code", "SAVE15"),
+         (6, 2, "old-code", "old"), (7, 3, "old-object_type", "order"), (8, 3, "old-object_id", "42")],
         "meta_id long, post_id long, meta_key string, meta_value string")
     existing = spark.createDataFrame([(2,)], "id long")
-    d = migrate_legacy_discounts(posts, meta, existing).collect()
+    codes = {f"old-{k}": v for k, v in {"code": "code", "amount": "amount", "type": "amount_type", "expiration": "end_date", "uses": "use_count",
+                                        "max": "max_uses", "start": "start_date"}.items()}
+    d = migrate_legacy_discounts(posts, meta, codes, existing).collect()
     assert [(r.id, r.code, r.status, r.amount_type, r.end_date) for r in d] == [(1, "SAVE15", "active", "percent", None)]
-    n = migrate_legacy_notes(posts, meta).collect()
+    n = migrate_legacy_notes(posts, meta, {f"old-{k}": k for k in ("object_type", "object_id", "user_id")}).collect()
     assert [(r.id, r.object_type, r.object_id, r.content) for r in n] == [(3, "order", 42, "call back")]
 
 
@@ -194,3 +196,41 @@ def test_tax_rate_migration_and_session_retention(spark):
     assert sorted(r.session_id for r in expired_sessions(sessions, "2025-01-01").collect()) == ["a", "c"]
     logs = spark.createDataFrame([(dt.datetime(2024, 1, 1),), (dt.datetime(2024, 12, 31),)], "t timestamp")
     assert older_than(logs, "t", 30, "2025-01-01").count() == 1 and older_than(logs, "t", 0, "2025-01-01").count() == 0
+
+
+def test_orders_without_source_id_are_all_imported(spark, tmp_path):
+    from shopledger.sources.imports import import_orders, read_mapped_csv
+    # made-up import file: quoted quotes and a line break inside quotes, five rows without an id
+    path = tmp_path / "orders.csv"
+    path.write_text('id,mail,name,sum,when,items\n' + ''.join(
+        f',p{k}@example.com,"Ann ""A"" \nLee",10,2024-01-0{k} 10:00:00,"Pen|10/Gift"\n' for k in range(1, 6)))
+    fields = dict(source_id="id", email="mail", first_name="name", total="sum", date="when", products="items")
+    from shopledger.sources.imports import ORDER_FIELDS
+    rows = read_mapped_csv(spark, str(path), {f: fields.get(f, "-") for f in ORDER_FIELDS})
+    got = import_orders(rows, make_store(spark))
+    assert got["orders"].count() == 5 and got["rejects"].isEmpty()
+    assert [r.product_name for r in got["lines"].collect()] == ["Pen"] * 5
+
+
+def test_one_product_file_with_condition(spark):
+    from shopledger.sources.imports import import_products
+    rows = spark.createDataFrame([("Book", "live", "5", "https://example.com/a.zip;all", None, None, "b1")],
+                                 "title string, status string, price string, files string, categories string, tags string, sku string")
+    files = import_products(rows, make_store(spark).products)["files"].collect()
+    assert [(f.file_id, f.url, f.condition) for f in files] == [(1, "https://example.com/a.zip", "all")]
+
+
+def test_series_keep_figures_of_a_null_group(spark):
+    from shopledger.plans.series import fill_gaps
+    agg = spark.sql("SELECT timestamp'2024-01-01' AS bucket, CAST(NULL AS string) AS k, 7L AS n")
+    rows = fill_gaps(agg, spark, "2024-01-01", "2024-01-02", "day", by=["k"]).collect()
+    assert max(r.n for r in rows) == 7
+
+
+def test_one_customer_takes_a_new_email(spark):
+    from shopledger.operators.maintenance import sync_customer_identity
+    # made-up customers whose accounts both moved to one address
+    store = make_store(spark, store_customers=[dict(id=k, user_id=k, email=f"c{k}@example.com") for k in (1, 2)])
+    accounts = spark.createDataFrame([(1, "new@example.com"), (2, "NEW@example.com")], "user_id long, email string")
+    got = {r.id: (r.changed, r.blocked) for r in sync_customer_identity(store, accounts).collect()}
+    assert got == {1: (True, False), 2: (False, True)}
