@@ -66,7 +66,7 @@ def test_rate_limit_windows_open_at_first_attempt():
     pdf = pd.DataFrame({"event_id": list("abcd"), "actor": "k",
                         "event_time": [t0, t0 + pd.Timedelta(minutes=10), t0 + pd.Timedelta(minutes=20),
                                        t0 + pd.Timedelta(minutes=60)]})
-    out, _, _ = streams.decide_attempts(pdf, None, 0, 2, pd.Timedelta("1 hour"))
+    out = streams.decide_attempts(pdf, 2, pd.Timedelta("1 hour"))
     assert out["allowed"].tolist() == [True, True, False, True]
 
 
