@@ -1,15 +1,18 @@
 """Run one job from the command line.
 
-    python -m shopledger JOB ROOT [--out PATH] [--format parquet|csv|json] [--show N] [--master local[*]]
+    python -m shopledger JOB ROOT [--out PATH] [--format parquet|csv|json] [--show N] [--tables FOLDER]
+                         [--master local[*]]
 
 ROOT is the folder with one ``<table>.parquet`` per store table. Without
 ``--out`` the first rows are printed; with it the whole result is written
-(the folder must not exist yet).
+(the folder must not exist yet). Jobs that change tables or hand out files put
+these in the folder given by ``--tables``, else in one under the shared work folder.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from shopledger import jobs
@@ -26,10 +29,15 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out")
     p.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     p.add_argument("--show", type=int, default=20)
+    p.add_argument("--tables")
     p.add_argument("--master", default="local[*]")
     args = p.parse_args(argv)
+    job = getattr(jobs, args.job)
+    if args.tables and "folder" not in inspect.signature(job).parameters:
+        p.error(f"{args.job} writes no tables")
+    where = {"folder": args.tables} if args.tables else {}
     spark = build_session(args.master)
-    df = getattr(jobs, args.job)(spark, args.root)
+    df = job(spark, args.root, **where)
     if not args.out:
         df.show(args.show, truncate=False)
     elif args.format == "csv":

@@ -3,6 +3,8 @@
 Every job takes ``(spark, root)``, where ``root`` holds one Parquet dataset per
 store table, and returns a DataFrame. Parameters such as the reporting range or
 the product of interest are keyword arguments with the store's usual defaults.
+Jobs that take a ``folder`` also write files or changed tables there; see
+:mod:`shopledger.sources.publish`.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopledger.operators import custom, refunds
 from shopledger.operators import finders, maintenance, metrics, pricing, products, series, windows
 from shopledger.functions import text
-from shopledger.sources import exports, load
+from shopledger.sources import exports, publish
 from shopledger.sources.store import open_store
 from shopledger.streaming import jobs as streams
 
@@ -162,9 +164,9 @@ def product_totals(spark: SparkSession, root: str) -> DataFrame:
     return products.product_totals(open_store(spark, root))
 
 
-def recount_products(spark: SparkSession, root: str) -> DataFrame:
+def recount_products(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Refreshed cached figures for every product, zero-filled."""
-    return products.recount_products(open_store(spark, root))
+    return publish.product_figures(open_store(spark, root), folder)
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
@@ -346,9 +348,9 @@ def cart_fee_totals(spark: SparkSession, root: str) -> DataFrame:
     return pricing.cart_fee_totals(open_store(spark, root))
 
 
-def recalculate_orders(spark: SparkSession, root: str) -> DataFrame:
+def recalculate_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Rebuild every order header from its lines and adjustments and flag stale stored totals."""
-    return pricing.recalculate_orders(open_store(spark, root))
+    return publish.recalculated_orders(open_store(spark, root), folder)
 
 
 def platform_fees(spark: SparkSession, root: str) -> DataFrame:
@@ -391,9 +393,9 @@ def primary_order_records(spark: SparkSession, root: str) -> DataFrame:
     return windows.primary_order_records(open_store(spark, root))
 
 
-def enforce_single_current(spark: SparkSession, root: str) -> DataFrame:
+def enforce_single_current(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Keep one current row per key: the newest (then highest id) current row wins, the rest are demoted."""
-    return windows.enforce_single_current(open_store(spark, root))
+    return publish.single_current(open_store(spark, root), folder)
 
 
 def status_history(spark: SparkSession, root: str) -> DataFrame:
@@ -416,23 +418,23 @@ def customer_entitlements(spark: SparkSession, root: str) -> DataFrame:
     return windows.customer_entitlements(open_store(spark, root))
 
 
-def export_orders_csv(spark: SparkSession, root: str) -> DataFrame:
+def export_orders_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """One row per sale that is not in the trash, with customer, billing place, products, discount codes,
     refunded total and first transaction.
     """
-    return exports.export_orders(open_store(spark, root))
+    return publish.order_export(open_store(spark, root), folder)
 
 
-def export_taxed_orders(spark: SparkSession, root: str) -> DataFrame:
+def export_taxed_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Sales that collected tax with an address in a country (and region), each once, with refunded tax."""
-    return exports.export_taxed_orders(open_store(spark, root))
+    return publish.taxed_order_export(open_store(spark, root), folder)
 
 
-def export_customers(spark: SparkSession, root: str) -> DataFrame:
+def export_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Customers who bought a product, a variant of it, or any product of a term (or all buyers), one row
     each, with their qualifying sale ids.
     """
-    return exports.export_customers(open_store(spark, root))
+    return publish.customer_export(open_store(spark, root), folder)
 
 
 def export_taxed_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -465,24 +467,24 @@ def export_download_history(spark: SparkSession, root: str) -> DataFrame:
     return exports.export_download_history(open_store(spark, root))
 
 
-def order_documents(spark: SparkSession, root: str) -> DataFrame:
+def order_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Nested record per net sale: products, fees and a discount code to amount map."""
-    return exports.order_documents(open_store(spark, root))
+    return publish.order_documents(open_store(spark, root), folder)
 
 
-def customer_documents(spark: SparkSession, root: str) -> DataFrame:
+def customer_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Customer records: first and last name, other emails, purchase figures and download count."""
-    return exports.customer_documents(open_store(spark, root))
+    return publish.customer_documents(open_store(spark, root), folder)
 
 
-def product_feed(spark: SparkSession, root: str) -> DataFrame:
+def product_feed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """One offer per published product and variant, with a SKU that falls back to the id."""
-    return exports.product_feed(open_store(spark, root))
+    return publish.product_feed(open_store(spark, root), folder)
 
 
-def recount_customers(spark: SparkSession, root: str) -> DataFrame:
+def recount_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every customer's purchase count (net sales) and converted purchase value (gross sales plus refunds)."""
-    return exports.recount_customers(open_store(spark, root))
+    return publish.customer_figures(open_store(spark, root), folder)
 
 
 def file_download_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -495,44 +497,44 @@ def log_volume(spark: SparkSession, root: str) -> DataFrame:
     return exports.log_volume(open_store(spark, root))
 
 
-def merge_status_changes(spark: SparkSession, root: str) -> DataFrame:
+def merge_status_changes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every order once with its status after applying the latest status-change event."""
-    return maintenance.merge_status_changes(open_store(spark, root))
+    return publish.status_changes(open_store(spark, root), folder)
 
 
-def mark_abandoned(spark: SparkSession, root: str) -> DataFrame:
+def mark_abandoned(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Pending sales created more than ``days`` days before ``as_of`` become abandoned."""
-    return maintenance.mark_abandoned(open_store(spark, root))
+    return publish.abandoned_orders(open_store(spark, root), folder)
 
 
-def trash_orders(spark: SparkSession, root: str) -> DataFrame:
+def trash_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Soft-delete old sales in one status, keeping the previous status so a restore returns it."""
-    return maintenance.trash_orders(open_store(spark, root))
+    return publish.trashed_orders(open_store(spark, root), folder)
 
 
-def apply_retention(spark: SparkSession, root: str) -> DataFrame:
+def apply_retention(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Rows kept and dropped per log under the retention policy."""
-    return maintenance.apply_retention(open_store(spark, root))
+    return publish.retained_logs(open_store(spark, root), folder)
 
 
-def cascade_delete_customers(spark: SparkSession, root: str) -> DataFrame:
+def cascade_delete_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Counts of what deleting disabled customers removes and detaches, per table."""
-    return maintenance.cascade_delete_customers(open_store(spark, root))
+    return publish.without_disabled_customers(open_store(spark, root), folder)
 
 
-def backfill_customer_emails(spark: SparkSession, root: str) -> DataFrame:
+def backfill_customer_emails(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Customer emails missing from the alias table, as new alias rows."""
-    return maintenance.backfill_customer_emails(open_store(spark, root))
+    return publish.filled_aliases(open_store(spark, root), folder)
 
 
-def backfill_discount_rows(spark: SparkSession, root: str) -> DataFrame:
+def backfill_discount_rows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Placeholder discount adjustments for discounted sales that have none."""
-    return maintenance.backfill_discount_rows(open_store(spark, root))
+    return publish.filled_discounts(open_store(spark, root), folder)
 
 
-def backfill_download_customers(spark: SparkSession, root: str) -> DataFrame:
+def backfill_download_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Each download row's customer, filled from its order when the log has none."""
-    return maintenance.backfill_download_customers(open_store(spark, root))
+    return publish.filled_downloads(open_store(spark, root), folder)
 
 
 def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -540,16 +542,16 @@ def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.resolve_customers(open_store(spark, root))
 
 
-def complete_orders(spark: SparkSession, root: str) -> DataFrame:
+def complete_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Completion stamps for every completed sale: kept when set, else the first completion time, with the
     refund deadline ``refund_days`` after completion when unset.
     """
-    return maintenance.complete_orders(open_store(spark, root))
+    return publish.completed_orders(open_store(spark, root), folder)
 
 
-def promote_meta_dates(spark: SparkSession, root: str) -> DataFrame:
+def promote_meta_dates(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Move the epoch-seconds completion attribute from meta into ``date_actions_run``."""
-    return maintenance.promote_meta_dates(open_store(spark, root))
+    return publish.promoted_dates(open_store(spark, root), folder)
 
 
 def sync_customer_identity(spark: SparkSession, root: str) -> DataFrame:
@@ -577,9 +579,9 @@ def mask_emails(spark: SparkSession, root: str) -> DataFrame:
     return text.mask_emails(open_store(spark, root))
 
 
-def load_store(spark: SparkSession, root: str) -> DataFrame:
+def load_store(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The clean order rows, in the columns an order report needs."""
-    return load.load_store(open_store(spark, root))
+    return publish.typed_store(open_store(spark, root), folder)
 
 
 def validate_refunds(spark: SparkSession, root: str) -> DataFrame:

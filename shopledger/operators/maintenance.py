@@ -173,8 +173,8 @@ def expired_sessions(sessions: DataFrame, as_of: str, saved_cart_days: int = 7)
 def write_retained(store: Store, out: str, as_of: str = "2025-01-01", mode: str = "errorifexists") -> None:
     """Write the kept rows of each log under ``out``."""
     dl, ev = retention_flags(store, as_of)
-    dl.filter("kept").drop("kept").write.mode(mode).parquet(f"{out}/file_downloads")
-    ev.filter("kept").drop("kept").write.mode(mode).parquet(f"{out}/order_events")
+    dl.filter("kept").drop("kept").write.mode(mode).parquet(f"{out}/file_downloads.parquet")
+    ev.filter("kept").drop("kept").write.mode(mode).parquet(f"{out}/order_events.parquet")
 
 
 # ---------------------------------------------------------------- customers
@@ -218,16 +218,16 @@ UNION ALL SELECT 'file_downloads', 0, CAST(count(*) AS BIGINT) FROM file_downloa
 def delete_customers(store: Store, out: str, mode: str = "errorifexists") -> None:
     """Write the four tables without the disabled customers: orders and downloads keep their rows
     but lose the customer link; the customers' aliases are removed."""
-    gone = store.store_customers.filter(F.lower(F.trim("status")) == "disabled").select(F.col("id").alias("customer_id"))
+    gone = store.store_customers.filter(F.lower(F.trim("status")) == "disabled").select(F.col("id").alias("customer_id")).distinct()
     store.store_customers.join(gone.withColumnRenamed("customer_id", "id"), "id", "left_anti") \
-        .write.mode(mode).parquet(f"{out}/store_customers")
-    store.customer_emails.join(gone, "customer_id", "left_anti").write.mode(mode).parquet(f"{out}/customer_emails")
+        .write.mode(mode).parquet(f"{out}/store_customers.parquet")
+    store.customer_emails.join(gone, "customer_id", "left_anti").write.mode(mode).parquet(f"{out}/customer_emails.parquet")
     for name in ("store_orders", "file_downloads"):
         t = store.table(name)
         hit = gone.withColumn("_gone", F.lit(True))
         t.join(hit, "customer_id", "left").withColumn(
             "customer_id", F.when(F.col("_gone").isNull(), F.col("customer_id"))).select(*t.columns) \
-            .write.mode(mode).parquet(f"{out}/{name}")
+            .write.mode(mode).parquet(f"{out}/{name}.parquet")
 
 
 def backfill_customer_emails(store: Store) -> DataFrame:
@@ -356,9 +356,9 @@ FROM store_orders o JOIN c ON c.order_id = o.id WHERE o.type = 'sale'
 
 
 def discount_use_counts(store: Store) -> DataFrame:
-    """Discount ``use_count`` raised by the number of distinct completed sales using each code."""
+    """Discount ``use_count`` raised by the number of distinct sales using each code that complete for the first time."""
     done = completion_events(store).select(F.col("order_id").alias("object_id"))
-    sales = store.store_orders.filter(F.col("type") == "sale").select(F.col("id").alias("object_id"))
+    sales = store.store_orders.filter((F.col("type") == "sale") & F.col("date_completed").isNull()).select(F.col("id").alias("object_id"))
     used = store.order_adjustments.filter((F.col("type") == "discount") & (F.col("object_type") == "order")).join(done, "object_id", "left_semi") \
         .join(sales, "object_id", "left_semi") \
         .groupBy(F.col("type_id").alias("id")).agg(F.count_distinct("object_id").alias("_n"))
@@ -370,7 +370,7 @@ def align_item_statuses(store: Store) -> DataFrame:
     """Items of completed sales that are not deliverable take status complete; refunded items stay refunded."""
     done = completion_events(store).select("order_id")
     items = store.order_items
-    hit = items.join(done, "order_id", "left_semi").filter(~F.col("status").isin("refunded", *st.DELIVERABLE)).select("id") \
+    hit = items.join(done, "order_id", "left_semi").filter(~F.col("status").isin("refunded", *st.DELIVERABLE)).select("id").distinct() \
         .withColumn("_fix", F.lit(True))
     return items.join(hit, "id", "left").withColumn(
         "status", F.when(F.col("_fix"), F.lit("complete")).otherwise(F.col("status"))).select(*items.columns)
@@ -380,18 +380,22 @@ def align_item_statuses(store: Store) -> DataFrame:
 LAST_SECOND = 253_402_300_800
 
 
+def latest_seconds(key: str) -> Column:
+    """The largest whole number of epoch seconds that ``meta`` holds under ``key``, else null."""
+    vals = F.transform(F.filter("meta", lambda m: (m["meta_key"] == key) & F.trim(m["meta_value"]).rlike("^[0-9]+$")),
+                       lambda m: F.trim(m["meta_value"]).try_cast("bigint"))
+    return F.array_max(F.filter(vals, lambda v: v < LAST_SECOND))
+
+
 def promote_meta_dates(store: Store, key: str = "_complete_actions_run") -> DataFrame:
     """Move the epoch-seconds completion attribute from meta into ``date_actions_run``.
 
     Only whole numbers of seconds count; the largest wins. Orders without one
     keep their stored value.
     """
-    o = store.store_orders
-    vals = F.transform(F.filter("meta", lambda m: (m["meta_key"] == key) & F.trim(m["meta_value"]).rlike("^[0-9]+$")),
-                       lambda m: F.trim(m["meta_value"]).try_cast("bigint"))
-    best = F.array_max(F.filter(vals, lambda v: v < LAST_SECOND))
-    return o.select("id", F.coalesce(F.timestamp_seconds(best), F.col("date_actions_run")).alias("date_actions_run"),
-                    best.isNotNull().alias("promoted"))
+    best = latest_seconds(key)
+    return store.store_orders.select("id", F.coalesce(F.timestamp_seconds(best), F.col("date_actions_run")).alias("date_actions_run"),
+                                     best.isNotNull().alias("promoted"))
 
 
 PROMOTE_META_DATES_SQL = """
@@ -405,10 +409,9 @@ SELECT id, coalesce(to_timestamp(best), date_actions_run) AS date_actions_run, b
 
 def strip_promoted_meta(store: Store, key: str = "_complete_actions_run") -> DataFrame:
     """The order table with the promoted column set and the attribute's entries removed from meta."""
-    promoted = promote_meta_dates(store, key)
-    o = store.store_orders
-    return o.drop("date_actions_run").join(promoted.drop("promoted"), "id") \
-        .withColumn("meta", F.filter("meta", lambda m: m["meta_key"] != key)).select(*o.columns)
+    return store.store_orders.withColumns({
+        "date_actions_run": F.coalesce(F.timestamp_seconds(latest_seconds(key)), F.col("date_actions_run")),
+        "meta": F.filter("meta", lambda m: ~m["meta_key"].eqNullSafe(key))})
 
 
 # ---------------------------------------------------------------- identity

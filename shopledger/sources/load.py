@@ -79,7 +79,8 @@ def write_typed_store(store: Store, out: str, mode: str = "errorifexists") -> No
     by month of creation, the clean orders, and the rejected orders as ``store_orders_quarantine``.
 
     The folder can be opened again with :func:`shopledger.sources.store.open_store`; reports
-    filtering on a date range then also skip whole month folders.
+    filtering on a date range then also skip whole month folders. Rows are gathered
+    by month before, so each month gets a few files of good size, not one from every task.
     """
     clean, rejected = load_orders(store)
     month = F.date_format("date_created", "yyyy-MM")
@@ -92,8 +93,9 @@ def write_typed_store(store: Store, out: str, mode: str = "errorifexists") -> No
             df = normalise(name, store.table(name))
             if "date_created" in df.columns:
                 df = df.withColumn("month", month)
-        writer = df.write.mode(mode)
         if "month" in df.columns:
-            writer = writer.partitionBy("month")
+            writer = df.hint("rebalance", F.col("month")).write.mode(mode).partitionBy("month")
+        else:
+            writer = df.write.mode(mode)
         writer.parquet(os.path.join(out, f"{name}.parquet"))
     rejected.write.mode(mode).parquet(os.path.join(out, "store_orders_quarantine.parquet"))
