@@ -589,11 +589,11 @@ def validate_refunds(spark: SparkSession, root: str) -> DataFrame:
     return refunds.validate_refunds(open_store(spark, root))
 
 
-def apply_refunds(spark: SparkSession, root: str) -> DataFrame:
+def apply_refunds(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """New refund rows for accepted requests (by default: full refunds of disputed sales), with each sale's
     status afterwards.
     """
-    return refunds.apply_refunds(open_store(spark, root))
+    return publish.refunded_orders(open_store(spark, root), folder)
 
 
 def customer_notes(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.frames import with_totals
-from shopledger.operators import maintenance, pricing, products, windows
+from shopledger.operators import maintenance, pricing, products, refunds, windows
 from shopledger.session import work_dir
 from shopledger.sources import exports, load
 from shopledger.sources.store import Store
@@ -28,11 +28,11 @@ def keep(df: DataFrame, folder: str, name: str = "result") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_folder(job: Callable[[Store, str], DataFrame]) -> Callable[[Store, str | None], DataFrame]:
+def in_folder(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a job choose a fresh folder when the caller names none."""
     @wraps(job)
-    def run(store: Store, folder: str | None = None) -> DataFrame:
-        return job(store, folder or work_dir(store.spark, job.__name__.replace("_", "-")))
+    def run(store: Store, folder: str | None = None, **options: object) -> DataFrame:
+        return job(store, folder or work_dir(store.spark, job.__name__.replace("_", "-")), **options)
     return run
 
 
@@ -227,3 +227,24 @@ def filled_downloads(store: Store, folder: str) -> DataFrame:
     rows = keep(maintenance.backfill_download_customers(store), folder)
     keep(updated(store.file_downloads, rows.filter("filled"), "customer_id"), folder, "file_downloads")
     return rows
+
+
+@in_folder
+def refunded_orders(store: Store, folder: str, requests: DataFrame | None = None) -> DataFrame:
+    """Orders, lines and adjustments with the refunds of all accepted requests, and the statuses these lead to.
+
+    Without ``requests``, every sale with an open card dispute is refunded in full.
+    """
+    requests = refunds.dispute_requests(store) if requests is None else requests
+    names = ("new_orders", "new_items", "new_adjustments")
+    orders, lines, fees = (keep(df, folder, name) for df, name in zip(refunds.refund_rows(store, requests), names, strict=True))
+    scope = refunds.orders_scope(store, orders.select(F.col("parent").alias("order_id")))
+    line_statuses, sale_statuses = refunds.refunded_statuses(scope, lines, fees)
+    sales = keep(sale_statuses, folder, "sale_statuses")
+    for name, table, new in (
+            ("store_orders", updated(store.store_orders, sales.withColumnRenamed("order_id", "id"), "status"), orders),
+            ("order_items", updated(store.order_items, line_statuses, "status"), lines),
+            ("order_adjustments", store.order_adjustments, fees)):
+        both = table.unionByName(new, allowMissingColumns=True)
+        keep(both.select(*[F.col(f.name).cast(f.dataType) for f in table.schema]), folder, name)
+    return keep(refunds.refund_report(orders, sales), folder)

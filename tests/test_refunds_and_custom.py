@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import custom, maintenance, pricing, refunds
 from shopledger.plans.report_filter import ReportFilter
-from tests.conftest import make_store
+from shopledger.sources import publish
+from tests.conftest import make_store, make_table
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,7 @@ def test_earliest_valid_request_per_order_is_accepted(spark, shop):
 
 def test_full_refund_marks_sale_refunded_and_nets_to_zero(spark, shop):
     req = requests_df(spark, [("all", 1, 1, 10, 2, "60", "6", "66"), ("all", 1, 1, 11, 1, "40", "4", "44")])
-    orders, lines = refunds.refund_rows(shop, req)
+    orders, lines, _ = refunds.refund_rows(shop, req)
     head = orders.collect()
     assert len(head) == 1 and head[0].total == Decimal("-110") and head[0].order_number == "1-R-1"
     assert head[0].id > 2 and sorted(r.parent for r in lines.collect()) == [10, 11]
@@ -62,12 +63,49 @@ def test_full_refund_marks_sale_refunded_and_nets_to_zero(spark, shop):
 
 def test_partial_refund_keeps_money_on_the_line(spark, shop):
     req = requests_df(spark, [("p", 1, 1, 10, 1, "30", "3", "33")])
-    _, lines = refunds.refund_rows(shop, req)
+    _, lines, _ = refunds.refund_rows(shop, req)
     line_status, sale_status = refunds.refunded_statuses(shop, lines)
     assert line_status.filter("id = 10").first().status == "partially_refunded"
     assert sale_status.first().status == "partially_refunded"
 
 
+def test_lines_of_one_request_count_together(spark, shop):
+    req = requests_df(spark, [("twice", 1, 1, 10, 1, "40", "3", "43"), ("twice", 1, 1, 10, 1, "40", "3", "43")])
+    assert refunds.validate_requests(shop, req).first().reason == "subtotal_exceeds"
+
+
+def test_recorded_full_refund_was_valid(spark, shop):
+    refunded = make_store(
+        spark, store_orders=[dict(id=1, type="sale", status="refunded", total="11"),
+                             dict(id=2, type="refund", parent=1, status="complete", total="-11", date_created="2024-01-05 00:00:00")],
+        order_items=[dict(id=10, parent=0, order_id=1, quantity=1, subtotal="10", discount="0", tax="1", total="11", status="refunded"),
+                     dict(id=11, parent=10, order_id=2, quantity=-1, subtotal="-10", discount="0", tax="-1", total="-11", status="complete")])
+    row = refunds.validate_refunds(refunded).first()
+    assert (row.state, row.reason) == ("accepted", None)
+
+
+def test_refund_of_a_fee_writes_orders_lines_and_adjustments(spark, shop, tmp_path):
+    fee = dict(id=7, parent=0, object_id=1, object_type="order", type="fee", type_key="wrap", subtotal="5", tax="0", total="5", rate="1")
+    orders = shop.store_orders.withColumn("total", F.when(F.col("id") == 1, 115).otherwise(F.col("total")).cast("decimal(18,9)"))
+    store = shop.with_tables(order_adjustments=make_table(spark, "order_adjustments", [fee]), store_orders=orders)
+    lines = requests_df(spark, [("all", 1, 1, 10, 2, "60", "6", "66"), ("all", 1, 1, 11, 1, "40", "4", "44")])
+    asked = lines.withColumn("kind", F.lit("item"))
+    for name, requests, status in (
+            ("lines", asked, "partially_refunded"),
+            ("all", asked.union(requests_df(spark, [("all", 1, 1, 7, 1, "5", "0", "5")]).withColumn("kind", F.lit("adjustment"))), "refunded")):
+        row = publish.refunded_orders(store, f"{tmp_path}/{name}", requests=requests).first()
+        assert row.sale_status == status and row.subtotal == -100
+    assert row.total == -115
+    after = {n: {r.id: r for r in spark.read.parquet(f"{tmp_path}/all/{n}.parquet").collect()}
+             for n in ("store_orders", "order_items", "order_adjustments")}
+    assert after["store_orders"][1].status == "refunded" and after["store_orders"][2].status == "pending"
+    assert after["order_items"][10].status == after["order_items"][11].status == "refunded"
+    new, = (r for r in after["order_adjustments"].values() if r.id != 7)
+    assert (new.parent, new.object_id, new.type_key, new.total) == (7, row.refund_id, "wrap", -5)
+    again = shop.with_tables(**{n: spark.read.parquet(f"{tmp_path}/all/{n}.parquet") for n in after})
+    assert refunds.validate_requests(again, requests).first().state == "rejected"
+
+
 def test_custom_report_as_series_and_table(spark, shop):
     f = ReportFilter(start="2024-01-01", end="2024-03-01", statuses=("complete", "pending"))
     series = custom.custom_report(shop, f, {"n": F.count(F.lit(1))}, grain="month").collect()
