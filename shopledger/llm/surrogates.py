@@ -3,7 +3,8 @@
 Each detected value gets a replacement drawn from a keyed digest, so the same
 value reads the same wherever it occurs and nobody without the key can undo it.
 A table of all distinct values makes sure that two values never share a
-surrogate and that no surrogate is another person's real value.
+surrogate and that no surrogate is another person's real value. Formats with
+too few surrogates for their values get longer ones.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ SYLLABLES = {
 }
 #: Endings of family names, male and female given names.
 ENDINGS = {"latin": ("son", "n", "ra"), "cyrillic": ("ко", "н", "на")}
+#: Draws that keep a value's exact format; each later one adds a character or syllable, so there is always room.
+EXACT = 4
 ALPHABETS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "hex": "abcdef"}
 
 
@@ -51,13 +54,22 @@ def identity(kind: Column, value: Column) -> Column:
 
 
 def surrogate(kind: Column, value: Column, who: Column, attempt: Column, key: str) -> Column:
-    """The replacement of ``value``; another ``attempt`` draws another one."""
+    """The replacement of ``value``; another ``attempt`` draws another one, from ``EXACT`` on a longer one.
+
+    The numbers of a longer IP address may have any length instead.
+    """
+    wide = F.greatest(attempt - (EXACT - 1), F.lit(0))
     draw = lambda *more: F.sha2(F.concat_ws(":", F.lit(key), kind, attempt.cast("string"), *more), 512)
     code = lambda digest, i: F.conv(F.substring(digest, (i * 2) % 126 + 1, F.lit(2)), 16, 10).cast("int")
     pick = lambda letters, n: F.substring(F.lit(letters), n % len(letters) + 1, F.lit(1))
     at = F.sequence(F.lit(1), F.length(value))
     digest = draw(who)
 
+    def more(signs: str) -> Column:
+        """As many of 16 ``signs`` as the surrogate is longer than the value."""
+        drawn = F.translate(draw(who, F.lit("more")), "0123456789abcdef", signs)
+        return F.when(wide > 0, F.substring(drawn, F.lit(1), wide)).otherwise("")
+
     def letter(i: Column) -> Column:
         old = F.substring(value, i, F.lit(1))
         new = F.when(old.rlike(r"\d"), (code(digest, i) % 10).cast("string")) \
@@ -75,7 +87,7 @@ def surrogate(kind: Column, value: Column, who: Column, attempt: Column, key: st
 
     def octet(part: Column, i: Column) -> Column:
         n = code(digest, i)
-        return F.when(F.length(part) == 3, 100 + n % 156).when(F.length(part) == 2, 10 + n % 90).otherwise(1 + n % 9).cast("string")
+        return F.when(wide > 0, n).when(F.length(part) == 3, 100 + n % 156).when(F.length(part) == 2, 10 + n % 90).otherwise(1 + n % 9).cast("string")
 
     words = F.split(value, " ")
 
@@ -88,21 +100,24 @@ def surrogate(kind: Column, value: Column, who: Column, attempt: Column, key: st
             parts = F.array(*[F.lit(x) for x in SYLLABLES[script].split()])
             last, male, other = (F.lit(x) for x in ENDINGS[script])
             ending = F.when(family, last).when(female, other).otherwise(male)
-            return F.initcap(F.concat(*[parts[code(own, F.lit(k)) % len(SYLLABLES[script].split())] for k in range(3)], ending))
+            drawn = F.transform(F.sequence(F.lit(0), wide + 2), lambda k: F.get(parts, code(own, k) % len(SYLLABLES[script].split())))
+            return F.initcap(F.concat(F.array_join(drawn, ""), ending))
 
         return F.when(i == 0, word).when(word.rlike(r"\p{IsCyrillic}"), built("cyrillic")).otherwise(built("latin"))
 
+    longer = F.when(kind == "secret", more("0123456789abcdef")) \
+        .when(value.rlike(r"^\p{IsCyrillic}"), more(ALPHABETS["cyrillic"][:16])).otherwise(more(ALPHABETS["latin"][:16]))
     return F.when(kind == "ip", F.array_join(F.transform(F.split(value, r"\."), octet), ".")) \
-        .when(kind.isin("phone", "account", "insurance"), F.array_join(F.transform(at, digit), "")) \
+        .when(kind.isin("phone", "account", "insurance"), F.concat(F.array_join(F.transform(at, digit), ""), more("0123456789012345"))) \
         .when(kind == "name", F.array_join(F.transform(words, named), " ")) \
-        .otherwise(F.array_join(F.transform(at, letter), ""))
+        .otherwise(F.concat(longer, F.array_join(F.transform(at, letter), "")))
 
 
 def attempts(values: DataFrame, key: str) -> DataFrame:
     """(kind, who, attempt) such that surrogates differ from each other and from all real values."""
     rows = saved(values.groupBy("kind", "who").agg(F.min("value").alias("value")).withColumn("attempt", F.lit(0)), "values")
     real = rows.select("kind", F.col("who").alias("drawn"), F.lit(True).alias("taken"))
-    for _ in range(20):
+    while True:
         new = rows.withColumn("new", surrogate(F.col("kind"), F.col("value"), F.col("who"), F.col("attempt"), key)) \
             .withColumn("drawn", identity(F.col("kind"), F.col("new"))).join(real, ["kind", "drawn"], "left")
         first = F.row_number().over(Window.partitionBy("kind", "drawn").orderBy("attempt", "who"))
@@ -111,7 +126,6 @@ def attempts(values: DataFrame, key: str) -> DataFrame:
         if checked.where("again").isEmpty():
             return rows.select("kind", "who", "attempt")
         rows = checked.withColumn("attempt", F.col("attempt") + F.col("again").cast("int")).drop("again")
-    raise ValueError("too many values for their format: no distinct surrogates found")
 
 
 def replace_personal(docs: DataFrame, key: str = "surrogates") -> DataFrame:

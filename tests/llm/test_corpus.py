@@ -213,6 +213,17 @@ def test_distinct_values_keep_distinct_surrogates(spark):
     assert got.select("text").distinct().count() == 3000
 
 
+def test_crowded_formats_get_distinct_surrogates(spark):
+    # Each of these formats has fewer surrogates than twice its values.
+    ips = [".".join(f"{k:04d}") for k in range(0, 10000, 2)]
+    mails = [f"{a}@{b}.com" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    real = ips + mails
+    docs = spark.createDataFrame([*enumerate(real)], "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal(docs).collect()]
+    assert len({*got}) == len(real) and not {*got} & {*real}
+    assert all(re.fullmatch(r"\d+(\.\d+){3}|[a-z]+@[a-z]\.com", x) for x in got)
+
+
 def test_packing(spark, folder):
     rows = packing.pack_documents(spark, folder).collect()
     model = WordTokenizer.load(default_tokenizer()).model
