@@ -17,13 +17,25 @@ from shopledger.llm.common import read_table, saved
 MALE = "Mr|Sir|Herr|Monsieur|Señor|Don|г-н"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Doña|г-жа"
 
+#: What may stand between two digits of an international number.
+GAP = r"[ .()/-]{0,3}"
+#: Phone numbers: groups of three and four digits; +1, +33 and +34 with the length they have there, so that a number
+#: after them is left alone; other international ones; national ones with groups of two digits or an undivided end.
+PHONES = (r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])",
+          rf"(?:\+|00 ?)(?:1(?:{GAP}\d){{10}}|3[34](?:{GAP}\(0\))?(?:{GAP}\d){{9}})(?!\d)",
+          rf"(?:\+|00 ?(?=4[49]))\d(?:{GAP}\d){{7,14}}(?!\d)",
+          r"(?:0\d(?:[ .-]\d\d){4}|0\d{2,4}(?:[ ./-]\d\d){3,4}|[6-9](?:\d\d[ .-]\d\d|\d[ .-]\d{3})(?:[ .-]\d\d){2})(?![.-]?\d)",
+          r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3} ?[ /-] ?)\d{6,8}(?![.-]?\d)")
+#: The country code of an international number.
+COUNTRY = r"^(?:\+|00 ?)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 #: Kinds in order of precedence. Look-behinds let a match start only where a run of its characters starts,
 #: which keeps the search linear on very long words.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": r"(?<![\p{L}\p{N}])(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,128}+(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\d.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\d)",
-    "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])",
+    "phone": rf"(?<![\p{{L}}\d+])(?:{'|'.join(PHONES)})",
     "account": r"(?<![\p{L}\d])(?:[A-Z]{2})?\d(?:[ -]?\d){12,21}(?!\d)",
     "insurance": r"(?<![\p{L}\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?",
@@ -48,9 +60,13 @@ def kind_of(value: Column) -> Column:
 
 
 def identity(kind: Column, value: Column) -> Column:
-    """What makes two spellings the same value: the digits of a number, else the lower-cased text."""
+    """What makes two spellings the same value: the digits of a number, else the lower-cased text.
+
+    A phone number counts without country code and the zero dialled inside the country.
+    """
     digits = F.regexp_replace(value, r"\D", "")
-    return F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind.isin("account", "insurance"), digits).otherwise(F.lower(value))
+    national = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, COUNTRY, ""), r"\D", ""), "^0", "")
+    return F.when(kind == "phone", national).when(kind.isin("account", "insurance"), digits).otherwise(F.lower(value))
 
 
 def surrogate(kind: Column, value: Column, who: Column, attempt: Column, key: str) -> Column:
@@ -82,8 +98,8 @@ def surrogate(kind: Column, value: Column, who: Column, attempt: Column, key: st
     def digit(i: Column) -> Column:
         old = F.substring(value, i, F.lit(1))
         from_right = F.length(F.regexp_replace(F.substring(value, i, F.length(value)), r"\D", ""))
-        kept = ~old.rlike(r"\d") | ((kind == "phone") & (from_right > 10))
-        return F.when(kept, old).otherwise((code(digest, from_right) % 10).cast("string"))
+        kept, n = ~old.rlike(r"\d") | (from_right > F.length(who)), code(digest, from_right)
+        return F.when(kept, old).when((kind == "phone") & (from_right == F.length(who)), (1 + n % 9).cast("string")).otherwise((n % 10).cast("string"))
 
     def octet(part: Column, i: Column) -> Column:
         n = code(digest, i)

@@ -224,6 +224,21 @@ def test_crowded_formats_get_distinct_surrogates(spark):
     assert all(re.fullmatch(r"\d+(\.\d+){3}|[a-z]+@[a-z]\.com", x) for x in got)
 
 
+def test_phone_numbers_of_several_countries(spark):
+    # Invented numbers: each row holds one number in the spellings of its country.
+    rows = ["+12125550147, 212-555-0147", "+442079460958, +44 (0)20 7946 0958, 020 7946 0958", "+33 6 12 34 56 78, 06 12 34 56 78, 06.12.34.56.78, 0033612345678",
+            "+49 30 12345678, 030/12345678, 030 12 34 56 78", "+34 612 34 56 78, 612 34 56 78, +34612345678", "+351 912 345 678, +351912345678"]
+    plain = ["on 2024-01-02 03:04:05 and 12.05.2024", "pages 10 20 30 40 50, 1 234 567.89"]
+    texts = [*rows, *plain, "+33 6 12 34 56 78 24 times"]
+    got = [r.text for r in surrogates.replace_personal(spark.createDataFrame([*enumerate(texts)], "k long, text string")).orderBy("k").collect()]
+    assert got[len(rows):-1] == plain and got[-1].endswith(" 24 times")
+    for old, new in zip([r.split(", ") for r in rows], [r.split(", ") for r in got[:len(rows)]], strict=True):
+        ends = {re.sub(r"\D", "", x)[-8:] for x in new}
+        assert len(ends) == 1 and not ends & {re.sub(r"\D", "", x)[-8:] for x in old}
+        assert [re.sub(r"\d", "0", x) for x in new] == [re.sub(r"\d", "0", x) for x in old]
+        assert all(x[:3] == y[:3] for x, y in zip(old, new, strict=True) if x[0] == "+" and x[1] != "1")
+
+
 def test_packing(spark, folder):
     rows = packing.pack_documents(spark, folder).collect()
     model = WordTokenizer.load(default_tokenizer()).model
