@@ -194,6 +194,14 @@ def test_main_text():
     assert extraction.main_text("just text <a hre") == "just text"
 
 
+def test_marked_elements_end_where_html_ends_them():
+    for page in ("<p class=ad>text<p>one</p><p>two</p>", "<ul><li class=ad>text<li>one<li>two</ul>", "<div><p class=ad>text</div><p>one<p>two",
+                 "<head><title>text</title><body><p>one<p>two",
+                 "<div class='content has-sidebar'><p>one<p>two</div>",
+                 "<div class='page sidebar'><article><p>one<p>two<div class=comments><article>text</article></div></article></div>"):
+        assert extraction.main_text(page) == "one\ntwo", page
+
+
 def test_surrogates(spark):
     rows = [(1, "Mr. John Smith wrote to Jo.Doe7@Mail.example.com from 10.20.30.140."), (2, "jo.doe7@mail.example.com, +1 (212) 555-0147, 212-555-0147"),
             (3, "Version 1.2 of 2024-01-02 costs 1,000.50"), (4, None), (5, ""), (None, "card 4111 1111 1111 1111"), (None, "card 4111 1111 1111 1111")]
