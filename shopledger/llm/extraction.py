@@ -3,8 +3,9 @@
 A streaming parser turns a page into lines, one per block element, and counts
 the tags of each. The ratio of text to tags, smoothed over neighbouring lines,
 is high where people read and low in menus and lists of links. The lines above
-the threshold show which parts of the page hold its content, and these parts
-are returned whole, short paragraphs included.
+the threshold show which part of the page holds its content. This part is
+returned whole, short paragraphs included, except for what is marked as
+something else.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ IN_HEAD = frozenset("base head link meta noscript script style template title".s
 
 #: Weights of a line and its neighbours, a Gaussian with deviation 1.
 SMOOTH = np.exp(-np.arange(-2, 3) ** 2 / 2)
+#: Characters per tag from which a line is text to read anywhere, and from which it is beside dense text.
+PROSE, BESIDE = 60, 15
 TAG, BREAK = 0, 1
 
 
@@ -153,7 +156,11 @@ class Page(HTMLParser):
 
 
 def main_text(html: str) -> str:
-    """The page's content, one line per block."""
+    """The page's content, one line per block.
+
+    This is what the article and main elements hold if most of the text to read is there,
+    else what the smallest part of the page holds that has all text to read.
+    """
     page = Page()
     page.feed(OPEN_TAG.sub("", html[-4096:]) if len(html) <= 4096 else html[:-4096] + OPEN_TAG.sub("", html[-4096:]))
     page.close()
@@ -162,16 +169,23 @@ def main_text(html: str) -> str:
         return ""
     ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     smooth = np.convolve(np.pad(ratio, 2), SMOOTH, "valid") / np.convolve(np.pad(np.ones(len(ratio)), 2), SMOOTH, "valid")
-    part = [0]
-    for x in range(1, len(page.names)):
-        part.append(x if page.names[x] in PARTS else part[page.parents[x]])
-    weight = np.zeros(len(part))
-    for (text, _, x), dense in zip(lines, smooth >= min(smooth.mean(), smooth.max()), strict=True):
-        weight[part[x]] += dense * len(text)
-    chosen = weight >= 0.2 * max(weight.max(), 1)
-    for x in range(1, len(part)):
-        chosen[x] |= chosen[part[page.parents[x]]]
-    return "\n".join(text for text, _, x in lines if chosen[part[x]])
+    dense = (ratio >= PROSE) | (ratio >= BESIDE) & (smooth >= min(smooth.mean(), smooth.max()))
+    if not dense.any():
+        dense[:] = True
+    weight = np.zeros(len(page.names), np.int64)
+    for (text, _, x), counts in zip(lines, dense, strict=True):
+        weight[x] += counts * len(text)
+    inside = [name in CONTENT for name in page.names]
+    for x in range(1, len(inside)):
+        inside[x] |= inside[page.parents[x]]
+    if 2 * weight[inside].sum() < weight.sum():
+        for x in range(len(weight) - 1, 0, -1):
+            weight[page.parents[x]] += weight[x]
+        whole = max(x for x, name in enumerate(page.names) if weight[x] == weight[0] and (name in PARTS or not x))
+        inside = [x == whole for x in range(len(weight))]
+        for x in range(1, len(inside)):
+            inside[x] |= inside[page.parents[x]]
+    return "\n".join(text for text, _, x in lines if inside[x])
 
 
 def extract(html: str) -> Column:

@@ -194,9 +194,17 @@ def test_main_text():
     assert extraction.main_text("just text <a hre") == "just text"
 
 
+def test_main_text_keeps_short_parts():
+    long, short = "Many words to read here. " * 200, "A short part."
+    page = f"<body><div><a href=/>Menu</a></div><article><h1>Title</h1><section>{long}</section><section>{short}</section></article></body>"
+    assert extraction.main_text(page) == f"Title\n{long.strip()}\n{short}"
+    divs = f"<body><div><a href=/>Menu</a></div><div><h1>Title</h1><div>{long}</div><div>{short}</div><div>{long}</div></div></body>"
+    assert extraction.main_text(divs) == f"Title\n{long.strip()}\n{short}\n{long.strip()}"
+
+
 def test_marked_elements_end_where_html_ends_them():
     for page in ("<p class=ad>text<p>one</p><p>two</p>", "<ul><li class=ad>text<li>one<li>two</ul>", "<div><p class=ad>text</div><p>one<p>two",
-                 "<head><title>text</title><body><p>one<p>two",
+                 "<table><tr><td class=ad>text<tr><td>one<tr><td>two</table>", "<head><title>text</title><body><p>one<p>two",
                  "<div class='content has-sidebar'><p>one<p>two</div>",
                  "<div class='page sidebar'><article><p>one<p>two<div class=comments><article>text</article></div></article></div>"):
         assert extraction.main_text(page) == "one\ntwo", page
