@@ -3,7 +3,8 @@
 Every shingle hash below a fixed fraction of the hash range is kept, whatever
 the length of the text. Sketches of parts merge by union, and the share of a
 small text's hashes found in a large one estimates containment, which sketches
-of a fixed size cannot do. Short texts keep all their hashes.
+of a fixed size cannot do. Texts with few different shingles keep all their
+hashes, as do those that would keep none, so only texts without words have none.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopledger.llm.common import partitions, read_table
 
-#: One in so many hashes is kept of texts with more shingles than ``SHORT``.
+#: One in so many hashes is kept of texts with more different shingles than ``SHORT``.
 SCALE = 8
 SHORT = 64
 SPAN = 5
@@ -31,10 +32,11 @@ def add_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
     below = lambda x: F.shiftrightunsigned(x, 16)
     every = F.transform(at, lambda i: below(F.xxhash64(*[F.get(h, i + k) for k in range(SPAN)])))
     shingles = F.when(F.size(h) >= SPAN, every).when(F.size(h) > 0, F.array(below(F.xxhash64(h)))).otherwise(F.array().cast("array<long>"))
-    s = F.col("_s")
-    kept = F.when(F.size(s) > SHORT, F.filter(s, lambda x: x < RANGE // SCALE)).otherwise(s)
-    return df.withColumn("_h", F.transform(words, lambda w: F.xxhash64(w))).withColumn("_s", shingles) \
-        .withColumn(name, F.struct((F.size(s) > SHORT).alias("scaled"), F.array_sort(F.array_distinct(kept)).alias("hashes"))).drop("_h", "_s")
+    s, low = F.col("_s"), F.col("_low")
+    scaled = F.size(low) > 0
+    return df.withColumn("_h", F.transform(words, lambda w: F.xxhash64(w))).withColumn("_s", F.array_distinct(shingles)) \
+        .withColumn("_low", F.when(F.size(s) > SHORT, F.filter(s, lambda x: x < RANGE // SCALE)).otherwise(F.array().cast("array<long>"))) \
+        .withColumn(name, F.struct(scaled.alias("scaled"), F.array_sort(F.when(scaled, low).otherwise(s)).alias("hashes"))).drop("_h", "_s", "_low")
 
 
 def as_text(sketch: Column) -> Column:

@@ -92,6 +92,16 @@ def test_fingerprints(spark, folder):
     assert got[10].near_edited > 0.5 > got[10].near_next
 
 
+def test_repeated_phrases_keep_their_fingerprints(spark):
+    phrases = ["buy now", "call us", "more here", "read on", "so what", "good day", "come in", "well done"]
+    texts = spark.createDataFrame([(k, f"{p} " * 1000) for k, p in enumerate([*phrases, "", " "])], "k long, text string")
+    rows = sketches.add_sketch(texts, "text", "own")
+    assert rows.where("k < 8").select(sketches.as_text(rows["own"])).distinct().count() == len(phrases)
+    pairs = rows.select("k", "own").crossJoin(rows.select(rows["k"].alias("other"), rows["own"].alias("new")))
+    for r in pairs.select("k", "other", sketches.containment(pairs["own"], pairs["new"]).alias("near")).collect():
+        assert r.near == (r.k == r.other or min(r.k, r.other) >= len(phrases))
+
+
 def test_mixture_meets_targets(spark, folder):
     rows = mixing.mix_report(spark, folder).collect()
     assert len(rows) == len(corpus()) and all(r.taken <= 2 * r["size"] for r in rows)
