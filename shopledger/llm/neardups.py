@@ -25,8 +25,8 @@ PERCENT = 85
 #: Minhashes of a signature, one byte each.
 WIDTH = 144
 #: Keys in each of the two collections and minhashes in a key: for the whole corpus, and for crowded groups.
-#: At a similarity of 0.85 the first index misses a pair once in 2,600, at 0.9 once in 60,000.
-WIDE, CROWDED = (9, 3), (12, 6)
+#: At a similarity of 0.85 the first index misses a pair once in 2,600, the second once in 3,500.
+WIDE, CROWDED = (9, 3), (12, 4)
 #: Groups up to this size are compared pair by pair; larger ones are split by the longer keys.
 SMALL = 50
 #: Equal signature bytes from which two documents are compared in full. A pair at 0.85 has 122 and misses by 4 deviations.
@@ -132,7 +132,8 @@ def find_components(docs: DataFrame) -> DataFrame:
     first each node meets only its closest partner in every small group, and
     the smallest node in groups that even the longer keys leave large. This
     joins most versions of a text. Afterwards all remaining pairs of different
-    components are compared, so no link between two components is missed.
+    components that share a key are compared, so a link between two components
+    is missed only if the keys miss it.
 
     Texts without words are linked with nothing. Rows without ``doc_id`` are
     linked with nothing either and kept. Repeated rows get the same result.

@@ -166,6 +166,11 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         assert got[None].kept
 
 
+def test_keys_of_crowded_groups_miss_no_more():
+    miss = lambda n, rows: 1 - (1 - (1 - 0.85 ** rows) ** n) ** 2
+    assert miss(*neardups.CROWDED) <= miss(*neardups.WIDE) < 1 / 2600
+
+
 def test_components_of_long_paths(spark):
     edges = [(k, k + 1) for k in range(0, 40)] + [(100, 102), (101, 102), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
