@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +21,43 @@ from shopledger.llm.common import raw, read_table, saved
 from shopledger.llm.components import components
 from shopledger.llm.shingles import mixed, normal, shingle_set
 
-#: Shared shingles in percent of all shingles of two documents, from which they are linked.
-PERCENT = 85
 #: Minhashes of a signature, one byte each.
 WIDTH = 144
-#: Keys in each of the two collections and minhashes in a key: for the whole corpus, and for crowded groups.
-#: At a similarity of 0.85 the first index misses a pair once in 2,600, the second once in 3,500.
-WIDE, CROWDED = (9, 3), (12, 4)
+#: Share of the pairs just similar enough that the keys may miss.
+MISSED = 1 / 2600
 #: Groups up to this size are compared pair by pair; larger ones are split by the longer keys.
 SMALL = 50
-#: Equal signature bytes from which two documents are compared in full. A pair at 0.85 has 122 and misses by 4 deviations.
-ALIKE = 104
-
 SEEDS = np.random.default_rng(11).integers(0, 2 ** 63, (2, WIDTH, 1), np.uint64)
 
 
+class Search(NamedTuple):
+    """What finds the documents that share ``percent`` of all their shingles or more.
+
+    ``wide`` and ``crowded`` hold the keys in each of the two collections and the
+    minhashes in a key, for the whole corpus and for crowded groups. Documents
+    with ``alike`` equal signature bytes or more are compared in full.
+    """
+
+    percent: int
+    wide: tuple[int, int]
+    crowded: tuple[int, int]
+    alike: int
+
+
+def search(percent: int) -> Search:
+    """The fewest keys that miss at most ``MISSED`` of the pairs at ``percent``; ``alike`` is 4.3 deviations below their mean."""
+    share = percent / 100
+
+    def shape(rows: int) -> tuple[int, int]:
+        for n in range(1, WIDTH // (2 * rows) + 1):
+            if 1 - (1 - (1 - share ** rows) ** n) ** 2 <= MISSED:
+                return n, rows
+        raise ValueError(f"{WIDTH} minhashes are too few to find documents that share {percent} percent")
+
+    equal = share + (1 - share) / 256
+    return Search(percent, shape(3), shape(4), int(WIDTH * equal - 4.3 * (WIDTH * equal * (1 - equal)) ** 0.5))
+
+
 def signature(shingles: np.ndarray) -> bytes:
     """The low byte of each minhash."""
     least = np.full(WIDTH, 2 ** 64 - 1, np.uint64)
@@ -86,7 +109,7 @@ def groups(nodes: DataFrame, shape: tuple[int, int]) -> DataFrame:
     return saved(rows.join(shared, "key"), "groups")
 
 
-def pairs_within(members: DataFrame, nodes: DataFrame, closest: bool) -> DataFrame:
+def pairs_within(members: DataFrame, nodes: DataFrame, how: Search, closest: bool) -> DataFrame:
     """Pairs (a, b) from each small group whose signatures and sizes allow a link.
 
     Only nodes of different components are paired; with ``closest`` every node
@@ -102,8 +125,8 @@ def pairs_within(members: DataFrame, nodes: DataFrame, closest: bool) -> DataFra
                 sigs = np.frombuffer(b"".join(rows.field("sig").to_pylist()), np.uint8).reshape(len(rows), -1)
                 for i in range(len(rows) - 1):
                     same = (sigs[i + 1:] == sigs[i]).sum(axis=1)
-                    near = (same >= ALIKE) & (part[i + 1:] != part[i])
-                    near &= 100 * np.minimum(size[i + 1:], size[i]) >= PERCENT * np.maximum(size[i + 1:], size[i])
+                    near = (same >= how.alike) & (part[i + 1:] != part[i])
+                    near &= 100 * np.minimum(size[i + 1:], size[i]) >= how.percent * np.maximum(size[i + 1:], size[i])
                     if closest and near.any():
                         near = np.arange(len(near)) == np.argmax(same * near)
                     found |= {(min(x, ids[i]), max(x, ids[i])) for x in ids[i + 1:][near]}
@@ -116,18 +139,19 @@ def pairs_within(members: DataFrame, nodes: DataFrame, closest: bool) -> DataFra
     return mixed_groups.select("members").mapInArrow(compare, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     both = F.size(F.array_intersect("x", "y"))
     return pairs.where("a <> b").distinct().join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b") \
         .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a") \
-        .withColumn("both", both).where(100 * F.col("both") >= PERCENT * (F.size("x") + F.size("y") - F.col("both"))) \
+        .withColumn("both", both).where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))) \
         .select("a", "b")
 
 
-def find_components(docs: DataFrame) -> DataFrame:
+def find_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept), one row per row of ``docs`` (doc_id, text).
 
+    Documents are linked if they share ``percent`` of all their shingles or more.
     Equal texts are one node of the graph, so copies are never compared. At
     first each node meets only its closest partner in every small group, and
     the smallest node in groups that even the longer keys leave large. This
@@ -138,20 +162,21 @@ def find_components(docs: DataFrame) -> DataFrame:
     Texts without words are linked with nothing. Rows without ``doc_id`` are
     linked with nothing either and kept. Repeated rows get the same result.
     """
+    how = search(percent)
     docs = docs.select("doc_id", "text")
     rows = saved(signatures(docs), "signatures")
     nodes = saved(rows.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same")
                   .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sig").alias("sig")), "nodes")
-    members = groups(nodes.select("node", "sig"), WIDE)
+    members = groups(nodes.select("node", "sig"), how.wide)
     crowd = members.where(F.col("n") > SMALL).select("node").distinct()
-    crowded = groups(nodes.select("node", "sig").join(crowd, "node", "left_semi"), CROWDED)
+    crowded = groups(nodes.select("node", "sig").join(crowd, "node", "left_semi"), how.crowded)
     large = crowded.where(F.col("n") > SMALL)
     sets = saved(shingle_sets(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")), "sets")
 
     kinds = nodes.select("node", "n_shingles", "sig").withColumn("component", F.col("node"))
-    pairs = pairs_within(members, kinds, True).union(pairs_within(crowded, kinds, True)) \
+    pairs = pairs_within(members, kinds, how, True).union(pairs_within(crowded, kinds, how, True)) \
         .union(large.select(F.col("least").alias("a"), F.col("node").alias("b")))
-    links = saved(confirmed(pairs, sets), "links")
+    links = saved(confirmed(pairs, sets, percent), "links")
     found = saved(components(links), "components")
 
     kinds = kinds.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -160,7 +185,7 @@ def find_components(docs: DataFrame) -> DataFrame:
     apart = saved(apart.join(split.select("key", "x"), "key"), "apart")
     others = apart.where("component <> x").select("key", F.col("node").alias("b"), F.col("component").alias("other"))
     across = apart.join(others, "key").where("component <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-    more = saved(confirmed(pairs_within(members, kinds, False).union(pairs_within(crowded, kinds, False)).union(across), sets), "links")
+    more = saved(confirmed(pairs_within(members, kinds, how, False).union(pairs_within(crowded, kinds, how, False)).union(across), sets, percent), "links")
     if not more.isEmpty():
         found = saved(components(links.union(more)), "components")
 
@@ -177,7 +202,7 @@ def link_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each component of near-duplicates, with all its columns; repeated rows count once."""
-    chosen = find_components(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    """One document of each component that shares 80 percent of its shingles, with all its columns; repeated rows count once."""
+    chosen = find_components(docs, 80).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     once = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.select(docs.columns).union(docs.where("doc_id IS NULL"))

@@ -167,8 +167,18 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
 
 
 def test_keys_of_crowded_groups_miss_no_more():
-    miss = lambda n, rows: 1 - (1 - (1 - 0.85 ** rows) ** n) ** 2
-    assert miss(*neardups.CROWDED) <= miss(*neardups.WIDE) < 1 / 2600
+    for percent in (80, 85, 90):
+        how = neardups.search(percent)
+        for n, rows in (how.wide, how.crowded):
+            assert 1 - (1 - (1 - (percent / 100) ** rows) ** n) ** 2 < 1 / 2600
+
+
+def test_one_is_kept_of_documents_that_share_four_fifths(spark):
+    base = words(9, 200)
+    # Four changed words leave 176 of 216 shingles shared.
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join("new" if k % 50 == 20 else w for k, w in enumerate(base)))], "doc_id long, text string")
+    assert [r.doc_id for r in neardups.keep_one_of_each(spark, docs, "").collect()] == [1]
+    assert neardups.find_components(docs).where("kept").count() == 2
 
 
 def test_components_of_long_paths(spark):
