@@ -1,626 +1,167 @@
 """Runnable jobs: each opens the store folder and runs one operator with its standard parameters.
 
 Every job takes ``(spark, root)``, where ``root`` holds one Parquet dataset per
-store table, and returns a DataFrame. Parameters such as the reporting range or
-the product of interest are keyword arguments with the store's usual defaults.
-Jobs that take a ``folder`` also write files or changed tables there; see
-:mod:`shopledger.sources.publish`.
+store table, and returns a DataFrame. Further arguments go to the operator, such
+as the reporting range or the product of interest. Jobs that write files or
+changed tables take the ``folder`` for them; see :mod:`shopledger.sources.publish`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import custom, refunds
-from shopledger.operators import finders, maintenance, metrics, pricing, products, series, windows
 from shopledger.functions import text
+from shopledger.operators import custom, finders, listings, mail, maintenance, metrics, pricing, products, refunds, series, windows
 from shopledger.sources import exports, publish
 from shopledger.sources.store import open_store
 from shopledger.streaming import jobs as streams
 
 
-def earnings_series(spark: SparkSession, root: str) -> DataFrame:
-    """Store earnings after refunds per bucket, in store currency, taxes included."""
-    return series.earnings_series(open_store(spark, root))
-
-
-def sales_series(spark: SparkSession, root: str) -> DataFrame:
-    """Count of net sales (gross statuses without fully refunded) per bucket."""
-    return series.sales_series(open_store(spark, root))
-
-
-def refund_series(spark: SparkSession, root: str) -> DataFrame:
-    """Refund count and refunded amount (store currency) per bucket of the refund's date."""
-    return series.refund_series(open_store(spark, root))
-
-
-def product_earnings_series(spark: SparkSession, root: str, product_id: int = 7) -> DataFrame:
-    """Converted earnings of one product per bucket of the line's date (daily by default)."""
-    return series.product_earnings_series(open_store(spark, root), product_id)
-
-
-def product_sales_series(spark: SparkSession, root: str, product_id: int = 7) -> DataFrame:
-    """Daily count of a product's sale lines (not units); order and line both net."""
-    return series.product_sales_series(open_store(spark, root), product_id)
-
-
-def gateway_series(spark: SparkSession, root: str) -> DataFrame:
-    """Settled rows per gateway and bucket: row count and converted sum."""
-    return series.gateway_series(open_store(spark, root))
-
-
-def customer_series(spark: SparkSession, root: str) -> DataFrame:
-    """New customers with a purchase per bucket of their creation date (cached count)."""
-    return series.customer_series(open_store(spark, root))
-
-
-def discount_series(spark: SparkSession, root: str) -> DataFrame:
-    """Discount adjustments per bucket, optionally one code; no order status test."""
-    return series.discount_series(open_store(spark, root))
-
-
-def file_download_series(spark: SparkSession, root: str, product_id: int = 7) -> DataFrame:
-    """File downloads per bucket, overall and for one product."""
-    return series.file_download_series(open_store(spark, root), product_id)
-
-
-def order_earnings(spark: SparkSession, root: str) -> DataFrame:
-    """Gross and net earnings per sale currency and overall, with and without tax."""
-    return metrics.order_earnings(open_store(spark, root))
-
-
-def order_count_and_average(spark: SparkSession, root: str) -> DataFrame:
-    """Gross and net sale counts and the mean converted gross order value per UTC year."""
-    return metrics.order_count_and_average(open_store(spark, root))
-
-
-def compare_periods(spark: SparkSession, root: str) -> DataFrame:
-    """Gross earnings of each month against the month before."""
-    return metrics.compare_periods(open_store(spark, root))
-
-
-def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Net earnings and net sale counts for today, this month, last month and all time."""
-    return metrics.dashboard_summary(open_store(spark, root))
-
-
-def filter_named_range(spark: SparkSession, root: str) -> DataFrame:
-    """Resolve each named range against ``as_of`` and count sales created in it."""
-    return metrics.filter_named_range(open_store(spark, root))
-
-
-def range_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Older statistics: distinct net order count and unconverted totals per UTC day."""
-    return metrics.range_totals(open_store(spark, root))
-
-
-def recount_store(spark: SparkSession, root: str) -> DataFrame:
-    """Store lifetime earnings: unconverted gross sales plus their refunds, clamped at 0 once."""
-    return metrics.recount_store(open_store(spark, root))
-
-
-def refund_counts_amounts(spark: SparkSession, root: str) -> DataFrame:
-    """Refund orders, fully refunded sales and items, and the refunded amount and mean."""
-    return metrics.refund_counts_amounts(open_store(spark, root))
-
-
-def refund_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Percent of gross sales that have at least one refund, per UTC year of the sale."""
-    return metrics.refund_rate(open_store(spark, root))
-
-
-def average_refund_time(spark: SparkSession, root: str) -> DataFrame:
-    """Mean seconds from a sale's completion (else creation) to each of its refunds."""
-    return metrics.average_refund_time(open_store(spark, root))
-
-
-def customer_value_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Mean lifetime value and mean number of sales per buying customer."""
-    return metrics.customer_value_metrics(open_store(spark, root))
-
-
-def new_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Customers created per UTC year whose cached purchase count is above 0."""
-    return metrics.new_customers(open_store(spark, root))
-
-
-def discount_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Uses, savings and mean saving per discount code, with the discounted share of gross sales."""
-    return metrics.discount_metrics(open_store(spark, root))
-
-
-def gateway_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per gateway: gross sales, their converted earnings, refunded amount and mean order."""
-    return metrics.gateway_metrics(open_store(spark, root))
-
-
-def gateway_status_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Per gateway: gross sales, incomplete sales, complete refunds and all sales; all-zero rows dropped."""
-    return metrics.gateway_status_matrix(open_store(spark, root))
-
-
-def payment_method_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The gateway status matrix split by payment method within one gateway."""
-    return metrics.payment_method_matrix(open_store(spark, root))
-
-
-def gateway_currency_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Gross sale count and raw total per gateway and currency, per gateway, per currency and overall."""
-    return metrics.gateway_currency_totals(open_store(spark, root))
-
-
-def tax_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Unconverted tax of settled rows (any type) per UTC year with rows."""
-    return metrics.tax_by_year(open_store(spark, root))
-
-
-def tax_collected(spark: SparkSession, root: str) -> DataFrame:
-    """Converted tax per UTC year, store-wide and for orders with an address in one country."""
-    return metrics.tax_collected(open_store(spark, root))
-
-
-def product_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Lifetime gross and net units and earnings per (product_id, price_id) seen on a sale line."""
-    return products.product_totals(open_store(spark, root))
-
-
-def recount_products(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Refreshed cached figures for every product, zero-filled."""
-    return publish.product_figures(open_store(spark, root), folder)
-
-
-def top_products(spark: SparkSession, root: str) -> DataFrame:
-    """The ``n`` product variants with the highest net earnings, with their net units."""
-    return products.top_products(open_store(spark, root))
-
-
-def best_sellers(spark: SparkSession, root: str) -> DataFrame:
-    """The ``n`` products with the most lifetime net units; only positive totals, ties by id."""
-    return products.best_sellers(open_store(spark, root))
-
-
-def product_monthly_averages(spark: SparkSession, root: str) -> DataFrame:
-    """Lifetime units and earnings per product divided by its age in whole 30-day months (at least 1)."""
-    return products.product_monthly_averages(open_store(spark, root))
-
-
-def earnings_by_term(spark: SparkSession, root: str) -> DataFrame:
-    """Sales, earnings and monthly averages of the products directly attached to each category."""
-    return products.earnings_by_term(open_store(spark, root))
-
-
-def category_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Root categories over their own and their children's products, each product once; child rows follow."""
-    return products.category_rollup(open_store(spark, root))
-
-
-def top_downloaded(spark: SparkSession, root: str) -> DataFrame:
-    """The ``n`` most downloaded products with their price range and lifetime units sold."""
-    return products.top_downloaded(open_store(spark, root))
-
-
-def store_profile(spark: SparkSession, root: str) -> DataFrame:
-    """One row describing the store: first live order, catalogue counts and earnings per product."""
-    return products.store_profile(open_store(spark, root))
-
-
-def period_digest(spark: SparkSession, root: str) -> DataFrame:
-    """The last full period against the one before: gross, net without tax, mean order, new customers and the
-    five best-selling products.
-    """
-    return products.period_digest(open_store(spark, root))
-
-
-def orders_by_location(spark: SparkSession, root: str) -> DataFrame:
-    """Orders with at least one address in a country and region (``all`` skips the region test)."""
-    return finders.orders_by_location(open_store(spark, root))
-
-
-def orders_by_product(spark: SparkSession, root: str) -> DataFrame:
-    """Orders holding a product (label ``product``) and a variant of it (label ``variant``)."""
-    return finders.orders_by_product(open_store(spark, root))
-
-
-def orders_by_transaction(spark: SparkSession, root: str) -> DataFrame:
-    """(transaction_id, order_id) for a list of gateway transaction ids (exact, case-sensitive)."""
-    return finders.orders_by_transaction(open_store(spark, root))
-
-
-def orders_by_discount(spark: SparkSession, root: str) -> DataFrame:
-    """(discount_id, order_id) for orders carrying an order-level adjustment of the discount."""
-    return finders.orders_by_discount(open_store(spark, root))
-
-
-def recoverable_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Pending, abandoned or failed sales with no gateway transaction id."""
-    return finders.recoverable_orders(open_store(spark, root))
-
-
-def sales_log(spark: SparkSession, root: str) -> DataFrame:
-    """Sale lines of orders in the given statuses and date range, with customer and unit price."""
-    return finders.sales_log(open_store(spark, root))
-
-
-def search_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Orders whose number, email or payment key contains a text (ignoring case); a numeric text also matches
-    the order id exactly. One scan serves every text.
-    """
-    return finders.search_orders(open_store(spark, root))
-
-
-def search_download_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Download log rows by client address prefix, by customer, and by file name text."""
-    return finders.search_download_logs(open_store(spark, root))
-
-
-def search_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Every customer flagged by whether its email or an alias matches the list."""
-    return finders.search_customers(open_store(spark, root))
-
-
-def search_products(spark: SparkSession, root: str) -> DataFrame:
-    """Published products whose title contains the text; exact, then prefix, then the rest."""
-    return finders.search_products(open_store(spark, root))
-
-
-def filter_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Products by included categories and excluded tags, resolved by name to term ids."""
-    return finders.filter_catalog(open_store(spark, root))
-
-
-def service_products(spark: SparkSession, root: str) -> DataFrame:
-    """Products without files that are typed service, or default-typed in a service category."""
-    return finders.service_products(open_store(spark, root))
-
-
-def discount_states(spark: SparkSession, root: str) -> DataFrame:
-    """State of every discount code at ``as_of`` and whether it can be used."""
-    return finders.discount_states(open_store(spark, root))
-
-
-def screen_emails(spark: SparkSession, root: str) -> DataFrame:
-    """Flag each order's email against a blocklist; report the first entry (in list order) that matches."""
-    return finders.screen_emails(open_store(spark, root))
-
-
-def top_customers(spark: SparkSession, root: str) -> DataFrame:
-    """The customers with the highest settled spend in a range, with their order counts."""
-    return finders.top_customers(open_store(spark, root))
-
-
-def top_customers_lifetime(spark: SparkSession, root: str) -> DataFrame:
-    """The customers with the highest cached lifetime purchase value."""
-    return finders.top_customers_lifetime(open_store(spark, root))
-
-
-def top_discounts(spark: SparkSession, root: str) -> DataFrame:
-    """The discounts used most often, with their definitions (NULL for unknown ids)."""
-    return finders.top_discounts(open_store(spark, root))
-
-
-def rank_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Published products by price (lowest variant when unpriced), featured first, ranked from 1."""
-    return finders.rank_catalog(open_store(spark, root))
-
-
-def status_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts per stored status and in total, for orders, lines and transactions."""
-    return finders.status_counts(open_store(spark, root))
-
-
-def resolve_tax_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Applicable tax rate of every order address: region, else country, else global, else none."""
-    return pricing.resolve_tax_rates(open_store(spark, root))
-
-
-def order_tax_rates(spark: SparkSession, root: str) -> DataFrame:
-    """Tax percent per order: its rate row when set and known, else the legacy ``tax_rate`` fraction."""
-    return pricing.order_tax_rates(open_store(spark, root))
-
-
-def apply_tax(spark: SparkSession, root: str) -> DataFrame:
-    """Tax of each sale line at its billing address's rate, for tax-exclusive and tax-inclusive prices."""
-    return pricing.apply_tax(open_store(spark, root))
-
-
-def tax_by_location(spark: SparkSession, root: str) -> DataFrame:
-    """Gross, tax and net per most specific active tax location, the rest on a global row."""
-    return pricing.tax_by_location(open_store(spark, root))
-
-
-def discount_eligibility(spark: SparkSession, root: str) -> DataFrame:
-    """Which sale lines each order's discount codes may apply to."""
-    return pricing.discount_eligibility(open_store(spark, root))
-
-
-def allocate_discounts(spark: SparkSession, root: str) -> DataFrame:
-    """Spread each order's codes over its eligible lines, then cap each line at its subtotal."""
-    return pricing.allocate_discounts(open_store(spark, root))
-
-
-def order_fees(spark: SparkSession, root: str) -> DataFrame:
-    """Order-level and item-level fees in one table keyed by order; duplicate fee rows are kept."""
-    return pricing.order_fees(open_store(spark, root))
-
-
-def cart_fee_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Fee totals per order and fee type, as a cart would hold them."""
-    return pricing.cart_fee_totals(open_store(spark, root))
-
-
-def recalculate_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Rebuild every order header from its lines and adjustments and flag stale stored totals."""
-    return publish.recalculated_orders(open_store(spark, root), folder)
-
-
-def platform_fees(spark: SparkSession, root: str) -> DataFrame:
-    """Platform fee per completed positive transaction, in whole currency units, totalled per gateway."""
-    return pricing.platform_fees(open_store(spark, root))
-
-
-def order_balances(spark: SparkSession, root: str) -> DataFrame:
-    """Each sale's total plus its refunds, overall (product_id NULL) and per product."""
-    return pricing.order_balances(open_store(spark, root))
-
-
-def refundable_amounts(spark: SparkSession, root: str) -> DataFrame:
-    """What each sale line and fee can still refund: money net of refunds, and units."""
-    return pricing.refundable_amounts(open_store(spark, root))
-
-
-def refund_eligibility(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each sale can still be refunded at ``as_of``, with the reason when not."""
-    return pricing.refund_eligibility(open_store(spark, root))
-
-
-def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Check payment notices against their orders: malformed id, unknown order, wrong amount; warn when stale."""
-    return pricing.reconcile_payments(open_store(spark, root))
-
-
-def number_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Consecutive order numbers for sales in creation order, continuing from ``start``."""
-    return windows.number_orders(open_store(spark, root))
-
-
-def number_refunds(spark: SparkSession, root: str) -> DataFrame:
-    """Refund numbers: the sale id, ``-R-`` and the refund's position among that sale's refunds."""
-    return windows.number_refunds(open_store(spark, root))
-
-
-def primary_order_records(spark: SparkSession, root: str) -> DataFrame:
-    """Each order's earliest transaction (ties: lowest id) and its billing address with the highest id."""
-    return windows.primary_order_records(open_store(spark, root))
-
-
-def enforce_single_current(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Keep one current row per key: the newest (then highest id) current row wins, the rest are demoted."""
-    return publish.single_current(open_store(spark, root), folder)
-
-
-def status_history(spark: SparkSession, root: str) -> DataFrame:
-    """One from-to record per status change of each order, numbered in event order."""
-    return windows.status_history(open_store(spark, root))
-
-
-def earnings_shares(spark: SparkSession, root: str) -> DataFrame:
-    """Gateway shares of gross earnings (store currency) as pie slices with an Other slice."""
-    return windows.earnings_shares(open_store(spark, root))
-
-
-def expand_bundles(spark: SparkSession, root: str) -> DataFrame:
-    """Lines with bundle products replaced by their members (one level), keeping status and quantity."""
-    return windows.expand_bundles(open_store(spark, root))
-
-
-def customer_entitlements(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (customer, product, variant) owned through delivered lines of completed sales."""
-    return windows.customer_entitlements(open_store(spark, root))
-
-
-def export_orders_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """One row per sale that is not in the trash, with customer, billing place, products, discount codes,
-    refunded total and first transaction.
-    """
-    return publish.order_export(open_store(spark, root), folder)
-
-
-def export_taxed_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Sales that collected tax with an address in a country (and region), each once, with refunded tax."""
-    return publish.taxed_order_export(open_store(spark, root), folder)
-
-
-def export_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Customers who bought a product, a variant of it, or any product of a term (or all buyers), one row
-    each, with their qualifying sale ids.
-    """
-    return publish.customer_export(open_store(spark, root), folder)
-
-
-def export_taxed_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Customers with a taxed completed sale in the range, with lifetime completed-sale totals."""
-    return exports.export_taxed_customers(open_store(spark, root))
-
-
-def export_product_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Product lines of completed sales: amount net of tax plus the totals of their refund lines."""
-    return exports.export_product_sales(open_store(spark, root))
-
-
-def export_daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Per UTC day: completed rows (any type) and their unconverted total, every day present."""
-    return exports.export_daily_sales(open_store(spark, root))
-
-
-def export_monthly_earnings(spark: SparkSession, root: str) -> DataFrame:
-    """Month by status matrix of sale counts and unconverted totals, with gross and net per month."""
-    return exports.export_monthly_earnings(open_store(spark, root))
-
-
-def export_products(spark: SparkSession, root: str) -> DataFrame:
-    """Flat catalogue: variants, files, categories and tags as delimited text, with lifetime sales."""
-    return exports.export_products(open_store(spark, root))
-
-
-def export_download_history(spark: SparkSession, root: str) -> DataFrame:
-    """The download log with product and file names and a display user name."""
-    return exports.export_download_history(open_store(spark, root))
-
-
-def order_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Nested record per net sale: products, fees and a discount code to amount map."""
-    return publish.order_documents(open_store(spark, root), folder)
-
-
-def customer_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Customer records: first and last name, other emails, purchase figures and download count."""
-    return publish.customer_documents(open_store(spark, root), folder)
-
-
-def product_feed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """One offer per published product and variant, with a SKU that falls back to the id."""
-    return publish.product_feed(open_store(spark, root), folder)
-
-
-def recount_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Every customer's purchase count (net sales) and converted purchase value (gross sales plus refunds)."""
-    return publish.customer_figures(open_store(spark, root), folder)
-
-
-def file_download_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Downloads per product and overall (product_id NULL), with means per customer and per order."""
-    return exports.file_download_metrics(open_store(spark, root))
-
-
-def log_volume(spark: SparkSession, root: str) -> DataFrame:
-    """Stored bytes and rows per log kind; the event log is split by event type."""
-    return exports.log_volume(open_store(spark, root))
-
-
-def merge_status_changes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Every order once with its status after applying the latest status-change event."""
-    return publish.status_changes(open_store(spark, root), folder)
-
-
-def mark_abandoned(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Pending sales created more than ``days`` days before ``as_of`` become abandoned."""
-    return publish.abandoned_orders(open_store(spark, root), folder)
-
-
-def trash_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Soft-delete old sales in one status, keeping the previous status so a restore returns it."""
-    return publish.trashed_orders(open_store(spark, root), folder)
-
-
-def apply_retention(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Rows kept and dropped per log under the retention policy."""
-    return publish.retained_logs(open_store(spark, root), folder)
-
-
-def cascade_delete_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Counts of what deleting disabled customers removes and detaches, per table."""
-    return publish.without_disabled_customers(open_store(spark, root), folder)
-
-
-def backfill_customer_emails(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Customer emails missing from the alias table, as new alias rows."""
-    return publish.filled_aliases(open_store(spark, root), folder)
-
-
-def backfill_discount_rows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Placeholder discount adjustments for discounted sales that have none."""
-    return publish.filled_discounts(open_store(spark, root), folder)
-
-
-def backfill_download_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Each download row's customer, filled from its order when the log has none."""
-    return publish.filled_downloads(open_store(spark, root), folder)
-
-
-def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Match each sale's email to a customer through any alias, else assign a new customer id."""
-    return maintenance.resolve_customers(open_store(spark, root))
-
-
-def complete_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Completion stamps for every completed sale: kept when set, else the first completion time, with the
-    refund deadline ``refund_days`` after completion when unset.
-    """
-    return publish.completed_orders(open_store(spark, root), folder)
-
-
-def promote_meta_dates(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Move the epoch-seconds completion attribute from meta into ``date_actions_run``."""
-    return publish.promoted_dates(open_store(spark, root), folder)
-
-
-def sync_customer_identity(spark: SparkSession, root: str) -> DataFrame:
-    """Customers whose account email changed take the new email, unless another customer holds it."""
-    return maintenance.sync_customer_identity(open_store(spark, root))
-
-
-def reassign_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Move orders to another customer, taking that customer's account id and email."""
-    return maintenance.reassign_orders(open_store(spark, root))
-
-
-def affected_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Customers and products whose cached totals a change of orders affects."""
-    return maintenance.affected_keys(open_store(spark, root))
-
-
-def present_amounts(spark: SparkSession, root: str) -> DataFrame:
-    """Every order total as display text in the order's own currency."""
-    return text.present_amounts(open_store(spark, root))
-
-
-def mask_emails(spark: SparkSession, root: str) -> DataFrame:
-    """Order emails masked for an export."""
-    return text.mask_emails(open_store(spark, root))
-
-
-def load_store(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """The clean order rows, in the columns an order report needs."""
-    return publish.typed_store(open_store(spark, root), folder)
-
-
-def validate_refunds(spark: SparkSession, root: str) -> DataFrame:
-    """Every recorded refund re-checked as a request against its sale before any refund."""
-    return refunds.validate_refunds(open_store(spark, root))
-
-
-def apply_refunds(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """New refund rows for accepted requests (by default: full refunds of disputed sales), with each sale's
-    status afterwards.
-    """
-    return publish.refunded_orders(open_store(spark, root), folder)
-
-
-def customer_notes(spark: SparkSession, root: str) -> DataFrame:
-    """A customer's own notes plus the notes written on their sales."""
-    return custom.customer_notes(open_store(spark, root))
-
-
-def custom_report(spark: SparkSession, root: str) -> DataFrame:
-    """Orders, converted earnings and units per gateway and currency for 2024."""
-    return custom.custom_report_default(open_store(spark, root))
-
-
-def custom_export(spark: SparkSession, root: str) -> DataFrame:
-    """The order table for sharing: masked emails, a converted total, no payment keys, no trash."""
-    return custom.custom_export_default(open_store(spark, root))
+def _on_folder(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The operator on the store tables of a folder."""
+    @wraps(operator, assigned=("__doc__",), updated=())
+    def job(spark: SparkSession, root: str, *args: object, **options: object) -> DataFrame:
+        return operator(open_store(spark, root), *args, **options)
+    return job
+
+
+earnings_series = _on_folder(series.earnings_series)
+sales_series = _on_folder(series.sales_series)
+refund_series = _on_folder(series.refund_series)
+product_earnings_series = _on_folder(series.product_earnings_series)
+product_sales_series = _on_folder(series.product_sales_series)
+gateway_series = _on_folder(series.gateway_series)
+customer_series = _on_folder(series.customer_series)
+discount_series = _on_folder(series.discount_series)
+file_download_series = _on_folder(series.file_download_series)
+order_earnings = _on_folder(metrics.order_earnings)
+order_count_and_average = _on_folder(metrics.order_count_and_average)
+compare_periods = _on_folder(metrics.compare_periods)
+dashboard_summary = _on_folder(metrics.dashboard_summary)
+filter_named_range = _on_folder(metrics.filter_named_range)
+range_totals = _on_folder(metrics.range_totals)
+recount_store = _on_folder(metrics.recount_store)
+refund_counts_amounts = _on_folder(metrics.refund_counts_amounts)
+refund_rate = _on_folder(metrics.refund_rate)
+average_refund_time = _on_folder(metrics.average_refund_time)
+customer_value_metrics = _on_folder(metrics.customer_value_metrics)
+new_customers = _on_folder(metrics.new_customers)
+discount_metrics = _on_folder(metrics.discount_metrics)
+gateway_metrics = _on_folder(metrics.gateway_metrics)
+gateway_status_matrix = _on_folder(metrics.gateway_status_matrix)
+payment_method_matrix = _on_folder(metrics.payment_method_matrix)
+gateway_currency_totals = _on_folder(metrics.gateway_currency_totals)
+tax_by_year = _on_folder(metrics.tax_by_year)
+tax_collected = _on_folder(metrics.tax_collected)
+product_totals = _on_folder(products.product_totals)
+recount_products = _on_folder(publish.product_figures)
+top_products = _on_folder(products.top_products)
+best_sellers = _on_folder(products.best_sellers)
+product_monthly_averages = _on_folder(products.product_monthly_averages)
+earnings_by_term = _on_folder(products.earnings_by_term)
+category_rollup = _on_folder(products.category_rollup)
+top_downloaded = _on_folder(products.top_downloaded)
+store_profile = _on_folder(products.store_profile)
+period_digest = _on_folder(products.period_digest)
+orders_by_location = _on_folder(finders.orders_by_location)
+orders_by_product = _on_folder(finders.orders_by_product)
+orders_by_transaction = _on_folder(finders.orders_by_transaction)
+orders_by_discount = _on_folder(finders.orders_by_discount)
+recoverable_orders = _on_folder(finders.recoverable_orders)
+sales_log = _on_folder(finders.sales_log)
+search_orders = _on_folder(finders.search_orders)
+search_download_logs = _on_folder(finders.search_download_logs)
+search_customers = _on_folder(finders.search_customers)
+search_products = _on_folder(finders.search_products)
+filter_catalog = _on_folder(finders.filter_catalog)
+service_products = _on_folder(finders.service_products)
+discount_states = _on_folder(finders.discount_states)
+screen_emails = _on_folder(finders.screen_emails)
+top_customers = _on_folder(finders.top_customers)
+top_customers_lifetime = _on_folder(finders.top_customers_lifetime)
+top_discounts = _on_folder(finders.top_discounts)
+rank_catalog = _on_folder(finders.rank_catalog)
+status_counts = _on_folder(finders.status_counts)
+resolve_tax_rates = _on_folder(pricing.resolve_tax_rates)
+order_tax_rates = _on_folder(pricing.order_tax_rates)
+apply_tax = _on_folder(pricing.apply_tax)
+tax_by_location = _on_folder(pricing.tax_by_location)
+discount_eligibility = _on_folder(pricing.discount_eligibility)
+allocate_discounts = _on_folder(pricing.allocate_discounts)
+order_fees = _on_folder(pricing.order_fees)
+cart_fee_totals = _on_folder(pricing.cart_fee_totals)
+recalculate_orders = _on_folder(publish.recalculated_orders)
+platform_fees = _on_folder(pricing.platform_fees)
+order_balances = _on_folder(pricing.order_balances)
+refundable_amounts = _on_folder(pricing.refundable_amounts)
+refund_eligibility = _on_folder(pricing.refund_eligibility)
+reconcile_payments = _on_folder(pricing.reconcile_payments)
+number_orders = _on_folder(windows.number_orders)
+number_refunds = _on_folder(windows.number_refunds)
+primary_order_records = _on_folder(windows.primary_order_records)
+enforce_single_current = _on_folder(publish.single_current)
+status_history = _on_folder(windows.status_history)
+earnings_shares = _on_folder(windows.earnings_shares)
+expand_bundles = _on_folder(windows.expand_bundles)
+customer_entitlements = _on_folder(windows.customer_entitlements)
+export_orders_csv = _on_folder(publish.order_export)
+export_taxed_orders = _on_folder(publish.taxed_order_export)
+export_customers = _on_folder(publish.customer_export)
+export_taxed_customers = _on_folder(exports.export_taxed_customers)
+export_product_sales = _on_folder(exports.export_product_sales)
+export_daily_sales = _on_folder(exports.export_daily_sales)
+export_monthly_earnings = _on_folder(exports.export_monthly_earnings)
+export_products = _on_folder(exports.export_products)
+export_download_history = _on_folder(exports.export_download_history)
+order_documents = _on_folder(publish.order_documents)
+customer_documents = _on_folder(publish.customer_documents)
+product_feed = _on_folder(publish.product_feed)
+recount_customers = _on_folder(publish.customer_figures)
+file_download_metrics = _on_folder(exports.file_download_metrics)
+log_volume = _on_folder(exports.log_volume)
+merge_status_changes = _on_folder(publish.status_changes)
+mark_abandoned = _on_folder(publish.abandoned_orders)
+trash_orders = _on_folder(publish.trashed_orders)
+apply_retention = _on_folder(publish.retained_logs)
+cascade_delete_customers = _on_folder(publish.without_disabled_customers)
+backfill_customer_emails = _on_folder(publish.filled_aliases)
+backfill_discount_rows = _on_folder(publish.filled_discounts)
+backfill_download_customers = _on_folder(publish.filled_downloads)
+resolve_customers = _on_folder(maintenance.resolve_customers)
+complete_orders = _on_folder(publish.completed_orders)
+promote_meta_dates = _on_folder(publish.promoted_dates)
+sync_customer_identity = _on_folder(maintenance.sync_customer_identity)
+reassign_orders = _on_folder(maintenance.reassign_orders)
+affected_keys = _on_folder(maintenance.affected_keys)
+present_amounts = _on_folder(text.present_amounts)
+mask_emails = _on_folder(text.mask_emails)
+load_store = _on_folder(publish.typed_store)
+validate_refunds = _on_folder(refunds.validate_refunds)
+apply_refunds = _on_folder(publish.refunded_orders)
+customer_notes = _on_folder(custom.customer_notes)
+custom_report = _on_folder(custom.custom_report_default)
+custom_export = _on_folder(custom.custom_export_default)
+unmatched_gateway_events = _on_folder(streams.unmatched_gateway_events)
+unknown_status_events = _on_folder(maintenance.unknown_status_events)
+filtered_metrics = _on_folder(metrics.filtered_metrics)
+older_totals = _on_folder(metrics.older_totals)
+catalog_listings = _on_folder(listings.catalog_listings)
+customer_order_ids = _on_folder(finders.customer_order_ids)
+attribute_bounces = _on_folder(mail.attribute_bounces)
+missing_receipts = _on_folder(mail.missing_receipts)
+export_api_requests = _on_folder(publish.api_request_export)
+refund_sales_in_full = _on_folder(publish.full_refunds_written)
+reassign_and_recount = _on_folder(publish.handed_over_orders)
+copy_accounts_to_orders = _on_folder(publish.copied_accounts)
+expired_sessions = _on_folder(publish.remaining_sessions)
+migrate_customer_addresses = _on_folder(publish.migrated_addresses)
+migrate_legacy_logs = _on_folder(publish.migrated_logs)
+rate_limit_hot_keys = _on_folder(publish.decided_checkouts)
 
 
 def abuse_flags(spark: SparkSession, root: str, threshold: int = 50) -> DataFrame:
     """Moments when at least ``threshold`` keys are tracked at once (store-wide abuse flag)."""
     return streams.tracked_keys(streams.card_error_lockouts_batch(open_store(spark, root)), threshold)
-
-
-def unmatched_gateway_events(spark: SparkSession, root: str) -> DataFrame:
-    """Count of distinct card-gateway events that match no order transaction."""
-    return streams.unmatched_gateway_events(open_store(spark, root))
-
-
-def unknown_status_events(spark: SparkSession, root: str) -> DataFrame:
-    """Status-change events naming an order that does not exist, with their count per order id."""
-    return maintenance.unknown_status_events(open_store(spark, root))

@@ -1,11 +1,10 @@
-"""User-level extensions and the smaller record families: custom reports and exports, notes,
-bounce attribution and the API request export."""
+"""User-level extensions and the smaller record families: custom reports and exports, notes and the API request export."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.dates import bucket, in_range
@@ -114,47 +113,16 @@ def customer_notes(store: Store, notes: DataFrame | None = None) -> DataFrame:
                                             "date_created")
 
 
-# ---------------------------------------------------------------- bounces
-
-
-BOUNCE_SHAPES = (
-    ("$.bounce.bouncedRecipients[0].emailAddress", "$.bounce.bounceType"),
-    ("$.recipient", "$.reason"),
-    ("$.email", "$.event"),
-    ("$.msys.message_event.rcpt_to", "$.msys.message_event.reason"),
-)
-
-
-def parse_bounces(notices: DataFrame, payload: str = "payload", at: str = "received_at") -> DataFrame:
-    """Recipient and reason from the JSON shapes of four email providers (first shape that matches)."""
-    recip = F.coalesce(*[F.get_json_object(F.col(payload), r) for r, _ in BOUNCE_SHAPES])
-    reason = F.coalesce(*[F.get_json_object(F.col(payload), w) for _, w in BOUNCE_SHAPES])
-    return notices.select(F.lower(F.trim(recip)).alias("recipient"), reason.alias("reason"), F.col(at).alias("at")) \
-        .filter(F.col("recipient").isNotNull())
-
-
-def attribute_bounces(notices: DataFrame, email_log: DataFrame) -> DataFrame:
-    """Attach each bounce to the latest email sent to the same recipient at or before the bounce.
-
-    An as-of join without pairs: bounces and sends are stacked per recipient,
-    ordered by time (sends first on ties), and each bounce takes the last send
-    seen so far.
-    """
-    b = parse_bounces(notices).select("recipient", "at", "reason", F.lit(None).cast("string").alias("email_id"),
-                                      F.lit(1).alias("_order"))
-    s = email_log.select(F.lower(F.trim("recipient")).alias("recipient"), F.col("sent_at").alias("at"),
-                         F.lit(None).cast("string").alias("reason"), F.col("email_id").cast("string"),
-                         F.lit(0).alias("_order"))
-    w = Window.partitionBy("recipient").orderBy("at", "_order").rowsBetween(Window.unboundedPreceding, 0)
-    both = b.unionByName(s).withColumn("matched_email", F.last("email_id", ignorenulls=True).over(w))
-    return both.filter(F.col("_order") == 1).select("recipient", F.col("at").alias("bounced_at"), "reason",
-                                                    F.col("matched_email").alias("email_id"))
+# ---------------------------------------------------------------- API log
 
 
-# ---------------------------------------------------------------- API log
+def export_api_requests(store: Store, start: str = "2024-12-01", end: str = "2025-01-01") -> DataFrame:
+    """The API requests made in ``[start, end)`` with account, key, version and the seconds that each took."""
+    return store.request_log.filter((F.col("type") == "api") & in_range("date_created", start, end)).select(
+        "id", "date_created", "user_id", "api_key", "version", "request", "error", "ip", F.col("time").try_cast("double").alias("speed"))
 
 
-def export_api_requests(requests: DataFrame, start: str, end: str) -> DataFrame:
-    """The API request log in ``[start, end)`` with user, key, version and speed."""
-    return requests.filter(in_range("time", start, end)).select(
-        "id", "user_id", "api_key", "version", "request", "ip", "time", "speed")
+EXPORT_API_REQUESTS_SQL = """
+SELECT id, date_created, user_id, api_key, version, request, error, ip, TRY_CAST(time AS DOUBLE) AS speed FROM request_log
+WHERE type = 'api' AND date_created >= TIMESTAMPTZ '2024-12-01 00:00:00+00' AND date_created < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""

@@ -8,6 +8,8 @@ order amount is ever multiplied by a one-to-many join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -282,6 +284,55 @@ SELECT id, id IN (SELECT cid FROM m) AS matched FROM store_customers
 """
 
 
+def lookup_customers(store: Store, searches: Sequence[str]) -> DataFrame:
+    """The customers that each of several searches finds: search (its number, from 1), customer_id.
+
+    ``name@host`` finds an email, own or alias; ``12`` and ``c:12`` a customer id;
+    ``u:12`` and ``user:12`` an account id, of which 0 is none; anything else a
+    part of the name or own email. Case never matters. Each customer comes once
+    per search. Customers and aliases are read once for all searches.
+    """
+    own, by_alias = [], []
+    for k, text in enumerate(searches, 1):
+        kind, _, rest = text.strip().lower().rpartition(":")
+        number = F.lit(rest).try_cast("long")
+        if "@" in text:
+            wanted = F.lower(F.lit(text.strip()))
+            by_alias.append(F.when(norm_email("email") == wanted, k))
+            fits = norm_email("email") == wanted
+        elif rest.isdecimal() and kind in ("", "c"):
+            fits = F.col("id") == number
+        elif rest.isdecimal() and kind in ("u", "user"):
+            fits = (F.col("user_id") == number) & (F.col("user_id") != 0)
+        else:
+            part = F.lower(F.lit(text))
+            fits = F.coalesce(F.lower("name").contains(part), F.lit(False)) | F.coalesce(F.lower("email").contains(part), F.lit(False))
+        own.append(F.when(fits, k))
+    none = F.array().cast("array<int>")
+    found = store.store_customers.select(F.explode(F.array_compact(F.concat(none, F.array(*own)))).alias("search"), F.col("id").alias("customer_id"))
+    aliases = store.customer_emails.select(F.explode(F.array_compact(F.concat(none, F.array(*by_alias)) if by_alias else none)).alias("search"), "customer_id") \
+        .join(store.store_customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    return found.unionByName(aliases).distinct()
+
+
+#: Columns of the API log that a free text is sought in.
+API_TEXTS = ("api_key", "token", "request", "error", "ip")
+
+
+def search_api_requests(store: Store, searches: Sequence[tuple[str | None, str]]) -> DataFrame:
+    """Logged API requests found by each of several searches: search (its number, from 1), id.
+
+    A search is a column with its whole value, or None with a text that any of
+    ``API_TEXTS`` contains, whatever its case. The log is read once.
+    """
+    tags = []
+    for k, (column, value) in enumerate(searches, 1):
+        columns = API_TEXTS if column is None else (column,)
+        fits = [F.lower(c).contains(F.lower(F.lit(value))) if column is None else F.col(c) == value for c in columns]
+        tags.append(F.when(reduce(or_, [F.coalesce(f, F.lit(False)) for f in fits]), k))
+    return store.request_log.filter(F.col("type") == "api").select(F.explode(F.array_compact(F.array(*tags))).alias("search"), "id")
+
+
 def search_products(store: Store, text: str = "pack", limit: int = 50) -> DataFrame:
     """Published products whose title contains the text; exact, then prefix, then the rest."""
     t = text.strip().lower()
@@ -435,6 +486,20 @@ SELECT id, e IS NOT NULL AS blocked, e AS entry FROM (SELECT id,
 # ---------------------------------------------------------------- rankings
 
 
+def customer_order_ids(store: Store) -> DataFrame:
+    """One row per product, customer and gross sale with that product: the orders behind the customer export, in long form."""
+    sales = store.store_orders.filter((F.col("type") == "sale") & F.col("status").isin(*st.GROSS) & (F.col("customer_id") != 0)) \
+        .select(F.col("id").alias("order_id"), "customer_id").join(store.store_customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    return store.order_items.select("order_id", "product_id").join(sales, "order_id").select("product_id", "customer_id", "order_id").distinct()
+
+
+CUSTOMER_ORDER_IDS_SQL = """
+SELECT DISTINCT i.product_id, o.customer_id, o.id AS order_id FROM store_orders o JOIN order_items i ON i.order_id = o.id
+WHERE o.type = 'sale' AND o.status IN ('complete','publish','refunded','partially_refunded','revoked','on_hold') AND o.customer_id <> 0
+  AND o.customer_id IN (SELECT id FROM store_customers)
+"""
+
+
 def top_customers(store: Store, start: str = "2024-01-01", end: str = "2025-01-01", n: int = 5) -> DataFrame:
     """The customers with the highest settled spend in a range, with their order counts."""
     sales = store.store_orders.filter((F.col("type") == "sale") & F.col("status").isin(*st.SETTLED)

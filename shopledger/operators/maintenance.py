@@ -161,13 +161,29 @@ def older_than(df: DataFrame, time_col: str, days: int, as_of: str) -> DataFrame
     return df.filter(F.col(time_col) < ts_lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS"))
 
 
-def expired_sessions(sessions: DataFrame, as_of: str, saved_cart_days: int = 7) -> DataFrame:
-    """Shopper sessions to drop: expired (epoch ``session_expiry`` before ``as_of``), or saved carts
-    (``session_key`` starting with ``cart_``) older than a week."""
-    expired = F.timestamp_seconds(F.col("session_expiry")) < ts_lit(as_of)
-    stale_cart = F.col("session_key").startswith("cart_") & (
-        F.timestamp_seconds(F.col("session_expiry")) < ts_lit(as_of) - F.expr(f"INTERVAL {int(saved_cart_days)} DAYS"))
-    return sessions.filter(expired | stale_cart)
+def expired_sessions(store: Store, as_of: str = "2025-01-01", cart_days: int = 7) -> DataFrame:
+    """What to delete of shoppers who left: sessions past their expiry, and the saved carts of accounts.
+
+    A cart goes if it was saved on a day that began ``cart_days`` days ago or
+    earlier, or if the time of saving cannot be read. With it go all cart
+    attributes of that account; ``source`` is ``session`` or ``cart``.
+    """
+    sessions = store.sessions.filter(F.timestamp_seconds("session_expiry") < ts_lit(as_of)).select(F.lit("session").alias("source"), F.col("session_id").alias("id"))
+    carts = store.site_records.filter(F.col("meta_key").isin("cart_token", "saved_cart"))
+    saved = F.when(F.trim("meta_value").rlike("^[0-9]{1,10}$"), F.timestamp_seconds(F.trim("meta_value").try_cast("long")))
+    recent = F.date_trunc("day", saved) > ts_lit(as_of) - F.expr(f"INTERVAL {int(cart_days)} DAYS")
+    old = carts.filter((F.col("meta_key") == "cart_token") & ~F.coalesce(recent, F.lit(False))).select("user_id").distinct()
+    return sessions.unionByName(carts.join(old, "user_id", "left_semi").select(F.lit("cart").alias("source"), F.col("record_id").alias("id")))
+
+
+EXPIRED_SESSIONS_SQL = """
+WITH c AS (SELECT record_id, user_id, meta_key, CASE WHEN regexp_full_match(trim(meta_value), '[0-9]{1,10}') THEN to_timestamp(CAST(trim(meta_value) AS BIGINT)) END AS saved
+           FROM site_records WHERE meta_key IN ('cart_token', 'saved_cart'))
+SELECT 'session' AS source, session_id AS id FROM sessions WHERE session_expiry < epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00')
+UNION ALL
+SELECT 'cart', record_id FROM c WHERE user_id IN (SELECT user_id FROM c WHERE meta_key = 'cart_token'
+  AND coalesce(date_trunc('day', saved) <= TIMESTAMPTZ '2024-12-25 00:00:00+00', true))
+"""
 
 
 def write_retained(store: Store, out: str, as_of: str = "2025-01-01", mode: str = "errorifexists") -> None:
@@ -355,12 +371,29 @@ FROM store_orders o JOIN c ON c.order_id = o.id WHERE o.type = 'sale'
 """
 
 
+#: Attribute of a sale whose discount codes have been counted as used.
+USES_COUNTED = "_discount_uses_counted"
+
+
+def uncounted_completions(store: Store) -> DataFrame:
+    """Ids of completed sales whose discount codes have not been counted yet."""
+    counted = F.exists("meta", lambda m: m["meta_key"].eqNullSafe(USES_COUNTED))
+    return store.store_orders.filter((F.col("type") == "sale") & ~F.coalesce(counted, F.lit(False))).select("id") \
+        .join(completion_events(store).select(F.col("order_id").alias("id")), "id", "left_semi").distinct()
+
+
+def mark_counted(orders: DataFrame, counted: DataFrame) -> DataFrame:
+    """The orders, those in ``counted`` (column ``id``) with the attribute that keeps them from being counted again."""
+    entry = F.array(F.struct(F.lit(0).cast("long").alias("meta_id"), F.lit(USES_COUNTED).alias("meta_key"), F.lit("1").alias("meta_value")))
+    return orders.join(counted.withColumn("_new", F.lit(True)), "id", "left").withColumn(
+        "meta", F.when(F.col("_new"), F.concat(F.coalesce("meta", F.array().cast(orders.schema["meta"].dataType)), entry))
+        .otherwise(F.col("meta"))).select(*orders.columns)
+
+
 def discount_use_counts(store: Store) -> DataFrame:
-    """Discount ``use_count`` raised by the number of distinct sales using each code that complete for the first time."""
-    done = completion_events(store).select(F.col("order_id").alias("object_id"))
-    sales = store.store_orders.filter((F.col("type") == "sale") & F.col("date_completed").isNull()).select(F.col("id").alias("object_id"))
+    """Discount ``use_count`` raised by the number of distinct completed sales using each code, each sale counted once for good."""
+    done = uncounted_completions(store).withColumnRenamed("id", "object_id")
     used = store.order_adjustments.filter((F.col("type") == "discount") & (F.col("object_type") == "order")).join(done, "object_id", "left_semi") \
-        .join(sales, "object_id", "left_semi") \
         .groupBy(F.col("type_id").alias("id")).agg(F.count_distinct("object_id").alias("_n"))
     return store.discounts.join(used, "id", "left").select(
         "id", (F.col("use_count") + F.coalesce("_n", F.lit(0))).alias("use_count"))

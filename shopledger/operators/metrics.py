@@ -8,6 +8,7 @@ converted by each row's own rate and rounded half up once per output cell.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from shopledger.functions import statuses as st
 from shopledger.functions.dates import RANGE_NAMES, bucket, in_range, named_range, ts_lit, year_spine
 from shopledger.functions.frames import merge_single_rows, with_totals
 from shopledger.functions.money import cents, sum0, to_store
-from shopledger.plans.report_filter import ReportFilter, scope_orders
+from shopledger.plans.report_filter import ReportFilter, scope_orders, tag_sales
 from shopledger.plans.series import bucket_series
 from shopledger.sources.store import Store
 
@@ -140,6 +141,42 @@ FROM j
 """
 
 
+def half_year_filters(start: str = "2024-01-01", end: str = "2024-07-01") -> dict[str, ReportFilter]:
+    """One filter for each field that reports offer, over the same half year."""
+    span = ReportFilter(start=start, end=end)
+    return {"range": span, "currency": span.with_(currency="EUR"), "variant": span.with_(product_id=7, price_id=1),
+            "region": span.with_(country="US", region="CA"), "discount": span.with_(discount_id=1)}
+
+
+def filtered_metrics(store: Store, filters: Mapping[str, ReportFilter] | None = None) -> DataFrame:
+    """Sales, buying customers, gross, tax and mean order value under each of several report filters."""
+    filters = filters or half_year_filters()
+    rows = tag_sales(store, filters)
+    agg = rows.groupBy("filter").agg(
+        F.count(F.lit(1)).alias("sales"), F.count_distinct(F.when(F.col("customer_id") != 0, F.col("customer_id"))).alias("customers"),
+        F.sum("amt").alias("_gross"), F.sum("tax").alias("_tax"))
+    names = store.spark.createDataFrame([(name,) for name in filters], "filter string")
+    return names.join(agg, "filter", "left").select(
+        "filter", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("sales", "customers")],
+        *[cents(F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in ("gross", "tax")], (F.col("_gross").cast("double") / F.col("sales")).alias("average"))
+
+
+FILTERED_METRICS_SQL = """
+WITH s AS (SELECT * FROM store_orders WHERE type = 'sale' AND status IN ('complete','publish','refunded','partially_refunded','revoked','on_hold')
+           AND date_created >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND date_created < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+r AS (SELECT 'range' AS filter, customer_id, total / rate AS g, tax / rate AS t FROM s
+      UNION ALL SELECT 'currency', customer_id, total, tax FROM s WHERE upper(trim(currency)) = 'EUR'
+      UNION ALL SELECT 'variant', customer_id, total / rate, tax / rate FROM s WHERE id IN (SELECT order_id FROM order_items WHERE product_id = 7 AND price_id = 1)
+      UNION ALL SELECT 'region', customer_id, total / rate, tax / rate FROM s
+        WHERE id IN (SELECT order_id FROM order_addresses WHERE upper(trim(country)) = 'US' AND upper(trim(region)) = 'CA')
+      UNION ALL SELECT 'discount', customer_id, total / rate, tax / rate FROM s
+        WHERE id IN (SELECT object_id FROM order_adjustments WHERE type = 'discount' AND object_type = 'order' AND type_id = 1))
+SELECT n.filter, count(r.filter) AS sales, count(DISTINCT nullif(r.customer_id, 0)) AS customers,
+  CAST(round(coalesce(sum(g), 0), 2) AS DECIMAL(38,2)) AS gross, CAST(round(coalesce(sum(t), 0), 2) AS DECIMAL(38,2)) AS tax, avg(g) AS average
+FROM (VALUES ('range'), ('currency'), ('variant'), ('region'), ('discount')) n(filter) LEFT JOIN r ON r.filter = n.filter GROUP BY 1
+"""
+
+
 def dashboard_summary(store: Store, as_of: str = "2024-12-31 12:00:00") -> DataFrame:
     """Net earnings and net sale counts for today, this month, last month and all time.
 
@@ -238,6 +275,33 @@ GROUP BY 1
 """
 
 
+def older_totals(store: Store) -> DataFrame:
+    """Unconverted totals of all net order rows, refunds included, by UTC hour, by UTC month and by product, with and without tax.
+
+    Hours and months count orders, products count lines. Orders are summed by
+    hour first, and the months from the hours.
+    """
+    orders = store.store_orders.filter(_is("status", *st.NET))
+    sums = [F.sum(c).alias(c) for c in ("entries", "total", "total_ex_tax")]
+    counted = [F.count(F.lit(1)).alias("entries"), F.sum("total").alias("total"), F.sum(F.col("total") - F.col("tax")).alias("total_ex_tax")]
+    hours = orders.groupBy(F.date_trunc("hour", "date_created").alias("bucket")).agg(*counted)
+    months = hours.groupBy(F.date_trunc("month", "bucket").alias("bucket")).agg(*sums)
+    lines = store.order_items.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi").groupBy("product_id").agg(*counted)
+    both = hours.withColumn("grain", F.lit("hour")).unionByName(months.withColumn("grain", F.lit("month"))) \
+        .unionByName(lines.withColumn("grain", F.lit("product")), allowMissingColumns=True)
+    return both.select("grain", "bucket", "product_id", "entries", cents("total").alias("total"), cents("total_ex_tax").alias("total_ex_tax"))
+
+
+OLDER_TOTALS_SQL = """
+WITH o AS (SELECT * FROM store_orders WHERE status IN ('complete','publish','partially_refunded','revoked','on_hold')),
+x AS (SELECT 'hour' AS grain, date_trunc('hour', date_created) AS bucket, NULL AS product_id, total, tax FROM o
+      UNION ALL SELECT 'month', date_trunc('month', date_created), NULL, total, tax FROM o
+      UNION ALL SELECT 'product', NULL, product_id, total, tax FROM order_items WHERE order_id IN (SELECT id FROM o))
+SELECT grain, bucket, product_id, count(*) AS entries, CAST(round(sum(total), 2) AS DECIMAL(38,2)) AS total,
+  CAST(round(sum(total - tax), 2) AS DECIMAL(38,2)) AS total_ex_tax FROM x GROUP BY ALL
+"""
+
+
 def recount_store(store: Store) -> DataFrame:
     """Store lifetime earnings: unconverted gross sales plus their refunds, clamped at 0 once."""
     o = store.store_orders.select("id", "parent", "type", "status", "total")

@@ -229,10 +229,11 @@ FROM x GROUP BY 1, 2
 def discount_pairs(store: Store) -> DataFrame:
     """Every sale line (parent 0) with every known discount applied to its order, and eligibility.
 
-    A line is never eligible when its product is excluded. It is eligible when
-    it matches a product requirement (product, and variant when the
-    requirement names one), or else when the code's scope is global. An
-    eligible line must then carry one of the code's categories, if any.
+    The first rule that fits decides. An excluded product never gets the code.
+    A line that matches a requirement (product, and variant when that names
+    one) gets it, unless the code is a flat one for the whole cart. Other lines
+    go without if the code has requirements and is not global, or has
+    categories and the product is in none of them. All else gets the code.
     """
     lines = store.order_items.filter(F.col("parent") == 0).select(
         F.col("id").alias("item_id"), "order_id", "product_id", "price_id", "cart_index", "subtotal")
@@ -246,9 +247,11 @@ def discount_pairs(store: Store) -> DataFrame:
     excluded = F.array_contains("excluded", F.col("product_id"))
     matched = F.exists("required", lambda r: (r["product_id"] == F.col("product_id"))
                        & (r["price_id"].isNull() | (r["price_id"] == F.col("price_id"))))
-    base = ~excluded & (F.coalesce(matched, F.lit(False)) | (F.col("scope") == "global"))
-    cats_ok = (F.size("categories") == 0) | F.coalesce(F.arrays_overlap("categories", "term_ids"), F.lit(False))
-    return pairs.withColumn("eligible", base & cats_ok)
+    whole_cart = (F.col("amount_type") == "flat") & (F.col("scope") == "global")
+    in_category = F.coalesce(F.arrays_overlap("categories", "term_ids"), F.lit(False))
+    return pairs.withColumn("eligible", F.when(excluded, False).when(matched & ~whole_cart, True)
+                            .when((F.size("required") > 0) & (F.col("scope") != "global"), False)
+                            .when((F.size("categories") > 0) & ~in_category, False).otherwise(True))
 
 
 def discount_eligibility(store: Store) -> DataFrame:
@@ -263,10 +266,12 @@ ap AS (SELECT DISTINCT object_id AS order_id, type_id AS discount_id FROM order_
 pt AS (SELECT id AS product_id, list_transform(terms, lambda t: t.term_id) AS term_ids FROM products),
 pairs AS (SELECT l.*, d.id AS discount_id, d.scope, d.amount_type, d.amount, d.required, d.excluded, d.categories, pt.term_ids
           FROM l JOIN ap ON ap.order_id = l.order_id JOIN discounts d ON d.id = ap.discount_id LEFT JOIN pt ON pt.product_id = l.product_id),
-el AS (SELECT *, (NOT list_contains(excluded, product_id))
-               AND (coalesce(len(list_filter(required, lambda r: r.product_id = product_id AND (r.price_id IS NULL OR r.price_id = price_id))) > 0, false)
-                    OR scope = 'global')
-               AND (len(categories) = 0 OR coalesce(len(list_intersect(categories, term_ids)) > 0, false)) AS eligible
+el AS (SELECT *, CASE WHEN list_contains(excluded, product_id) THEN false
+                      WHEN len(list_filter(required, lambda r: r.product_id = product_id AND (r.price_id IS NULL OR r.price_id = price_id))) > 0
+                           AND NOT (amount_type = 'flat' AND scope = 'global') THEN true
+                      WHEN len(required) > 0 AND scope <> 'global' THEN false
+                      WHEN len(categories) > 0 AND NOT coalesce(len(list_intersect(categories, term_ids)) > 0, false) THEN false
+                      ELSE true END AS eligible
        FROM pairs)
 """
 
@@ -465,8 +470,8 @@ SELECT order_id, product_id, CAST(sum(total) AS DECIMAL(38,9)) FROM
 """
 
 
-def refundable_amounts(store: Store) -> DataFrame:
-    """What each sale line and fee can still refund: money net of refunds, and units.
+def refundable_amounts(store: Store, types: tuple[str, ...] = ("fee",)) -> DataFrame:
+    """What each sale line and fee (or other adjustment of ``types``) can still refund: money net of refunds, and units.
 
     Units fall only for refunds smaller than the original quantity, so a
     full-quantity refund of part of the price keeps the unit refundable.
@@ -491,7 +496,7 @@ def refundable_amounts(store: Store) -> DataFrame:
         (F.col("total") + z("r_total")).cast(d).alias("total_left"),
         (F.col("quantity") + qty_back).cast("bigint").alias("quantity_left"))
     adj = store.order_adjustments
-    fees = adj.filter((F.col("parent") == 0) & (F.col("type") == "fee"))
+    fees = adj.filter((F.col("parent") == 0) & F.col("type").isin(*types))
     fee_back = adj.filter(F.col("parent") != 0).groupBy(F.col("parent").alias("id")).agg(
         F.sum("subtotal").alias("r_sub"), F.sum("tax").alias("r_tax"), F.sum("total").alias("r_total"))
     fee_rows = fees.join(fee_back, "id", "left").select(

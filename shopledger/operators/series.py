@@ -108,8 +108,8 @@ def product_line_amounts(store: Store, product_id: int | None = None) -> DataFra
     return lines.select("date_created", "amt").unionByName(fees)
 
 
-def product_earnings_series(store: Store, product_id: int = 7, start: str = LAST_QUARTER[0],
-                            end: str = LAST_QUARTER[1], grain: str = "day") -> DataFrame:
+def product_earnings_series(store: Store, product_id: int = 7, start: str = "2024-04-01",
+                            end: str = "2024-07-01", grain: str = "day") -> DataFrame:
     """Converted earnings of one product per bucket of the line's date (daily by default)."""
     rows = product_line_amounts(store, product_id)
     s = bucket_series(rows, "date_created", start, end, grain or choose_grain(start, end),
@@ -118,7 +118,7 @@ def product_earnings_series(store: Store, product_id: int = 7, start: str = LAST
 
 
 PRODUCT_EARNINGS_SERIES_SQL = """
-WITH b AS (SELECT CAST(g AS DATE) AS bucket FROM generate_series(TIMESTAMP '2024-10-01', TIMESTAMP '2024-12-31', INTERVAL 1 DAY) t(g)),
+WITH b AS (SELECT CAST(g AS DATE) AS bucket FROM generate_series(TIMESTAMP '2024-04-01', TIMESTAMP '2024-06-30', INTERVAL 1 DAY) t(g)),
 o AS (SELECT id, status FROM store_orders WHERE type IN ('sale','refund')
       AND status IN ('complete','publish','refunded','partially_refunded','revoked','on_hold')),
 l AS (SELECT i.id, i.date_created, i.total / i.rate AS amt, o.status FROM order_items i JOIN o ON i.order_id = o.id WHERE i.product_id = 7),
@@ -128,7 +128,7 @@ x AS (SELECT date_created, amt FROM l
       WHERE a.object_type = 'order_item' AND a.type <> 'discount'
         AND l.status IN ('complete','publish','partially_refunded','revoked','on_hold')),
 a AS (SELECT CAST(date_created AT TIME ZONE 'UTC' AS DATE) AS bucket, sum(amt) AS e FROM x
-      WHERE date_created >= TIMESTAMPTZ '2024-10-01 00:00:00+00' AND date_created < TIMESTAMPTZ '2025-01-01 00:00:00+00' GROUP BY 1)
+      WHERE date_created >= TIMESTAMPTZ '2024-04-01 00:00:00+00' AND date_created < TIMESTAMPTZ '2024-07-01 00:00:00+00' GROUP BY 1)
 SELECT b.bucket, CAST(round(coalesce(a.e, 0), 2) AS DECIMAL(38,2)) AS earnings FROM b LEFT JOIN a USING (bucket)
 """
 

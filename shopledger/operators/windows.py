@@ -61,6 +61,27 @@ def running_total(df: DataFrame, order: Sequence[str], value: str, name: str = "
         .drop("_part", "_offset", "_tie")
 
 
+def carry_forward(df: DataFrame, order: Sequence[str], value: str, name: str = "latest",
+                  partitions: int | None = None) -> DataFrame:
+    """The last ``value`` that is not null at or before each row in the order of ``order``, a unique key, over all rows.
+
+    With a key first in ``order`` this finds the latest earlier record of each
+    key (compare the key, which ``value`` should hold). Keys are split over range
+    partitions like everything else: each partition passes its last value on
+    through a table with one row per partition.
+    """
+    spark = df.sparkSession
+    work_dir(spark, "carried")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    last = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    passed = ranged.groupBy("_part").agg(last.alias("_last")) \
+        .select("_part", F.last("_last", ignorenulls=True).over(before).alias("_passed"))
+    local = F.last(value, ignorenulls=True).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return ranged.join(F.broadcast(passed), "_part").withColumn(name, F.coalesce(local, "_passed")).drop("_part", "_passed")
+
+
 def number_orders(store: Store, start: int = 1001, prefix: str = "INV-", postfix: str = "") -> DataFrame:
     """Consecutive order numbers for sales in creation order, continuing from ``start``."""
     sales = store.store_orders.filter((F.col("type") == "sale") & (F.col("status") != "trash")) \

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.frames import with_totals
-from shopledger.operators import maintenance, pricing, products, refunds, windows
+from shopledger.operators import custom, full_refunds, maintenance, ownership, pricing, products, ratelimits, refunds, windows
 from shopledger.session import work_dir
-from shopledger.sources import exports, load
+from shopledger.sources import exports, legacy, load
 from shopledger.sources.store import Store
 
 
@@ -107,6 +107,14 @@ def product_feed(store: Store, folder: str) -> DataFrame:
     return rows
 
 
+@in_folder
+def api_request_export(store: Store, folder: str) -> DataFrame:
+    """A month of API requests as quoted CSV in ``api_requests.csv``."""
+    rows = keep(custom.export_api_requests(store), folder)
+    exports.write_export(rows, f"{folder}/api_requests.csv")
+    return rows
+
+
 # ---------------------------------------------------------------- tables
 
 
@@ -130,7 +138,8 @@ def status_changes(store: Store, folder: str) -> DataFrame:
 def completed_orders(store: Store, folder: str) -> DataFrame:
     """The orders with completion stamps, their items' statuses and the discounts' use counts."""
     rows = keep(maintenance.complete_orders(store), folder)
-    keep(updated(store.store_orders, rows, "date_completed", "date_refundable"), folder, "store_orders")
+    orders = updated(store.store_orders, rows, "date_completed", "date_refundable")
+    keep(maintenance.mark_counted(orders, maintenance.uncounted_completions(store)), folder, "store_orders")
     keep(updated(store.discounts, maintenance.discount_use_counts(store), "use_count"), folder, "discounts")
     keep(maintenance.align_item_statuses(store), folder, "order_items")
     return rows
@@ -248,3 +257,75 @@ def refunded_orders(store: Store, folder: str, requests: DataFrame | None = None
         both = table.unionByName(new, allowMissingColumns=True)
         keep(both.select(*[F.col(f.name).cast(f.dataType) for f in table.schema]), folder, name)
     return keep(refunds.refund_report(orders, sales), folder)
+
+
+@in_folder
+def full_refunds_written(store: Store, folder: str, as_of: str = "2024-12-01") -> DataFrame:
+    """Refund every refundable sale in full: the three ledger tables with new records and statuses, and ``refused`` sales."""
+    rows, refused = full_refunds.refund_in_full(store, as_of)
+    rows = keep(rows, folder)
+    keep(refused, folder, "refused")
+    new = full_refunds.refund_records(store, rows, as_of)
+    refunded = {"store_orders": "order", "order_items": "item"}
+    for name, records in new.items():
+        table = store.table(name)
+        if name in refunded:
+            done = rows.filter(F.col("kind") == refunded[name]).select(F.col("source_id").alias("id"), F.lit("refunded").alias("status"))
+            table = updated(table, done, "status")
+        keep(table.unionByName(records), folder, name)
+    return rows
+
+
+@in_folder
+def handed_over_orders(store: Store, folder: str) -> DataFrame:
+    """The orders of disabled customers under their successors, and the customers with refreshed figures."""
+    moves = keep(ownership.successors(store.store_customers), folder, "moves")
+    after = keep(ownership.hand_over(store, moves), folder, "store_orders")
+    rows = keep(ownership.moved_figures(store, after, moves), folder)
+    keep(updated(store.store_customers, rows.withColumnRenamed("customer_id", "id"), "purchase_count", "purchase_value"), folder, "store_customers")
+    return rows
+
+
+@in_folder
+def copied_accounts(store: Store, folder: str) -> DataFrame:
+    """The orders with their customers' current account ids."""
+    rows = keep(ownership.copy_accounts(store), folder)
+    keep(updated(store.store_orders, rows.filter("changed"), "user_id"), folder, "store_orders")
+    return rows
+
+
+@in_folder
+def remaining_sessions(store: Store, folder: str) -> DataFrame:
+    """The sessions and site records without what has expired."""
+    rows = keep(maintenance.expired_sessions(store), folder)
+    for name, source, key in (("sessions", "session", "session_id"), ("site_records", "cart", "record_id")):
+        gone = rows.filter(F.col("source") == source).select(F.col("id").alias(key))
+        keep(store.table(name).join(gone, key, "left_anti").select(*store.table(name).columns), folder, name)
+    return rows
+
+
+@in_folder
+def migrated_addresses(store: Store, folder: str) -> DataFrame:
+    """Customers' primary ``customer_addresses``, and ``unusable_addresses`` with the reason."""
+    good, bad = legacy.account_addresses(store)
+    rows = keep(good, folder)
+    keep(rows.withColumn("type", F.lit("primary")), folder, "customer_addresses")
+    keep(bad, folder, "unusable_addresses")
+    return rows
+
+
+@in_folder
+def migrated_logs(store: Store, folder: str) -> DataFrame:
+    """The earlier release's logs as ``download_log``, ``api_request_log`` and ``general_log``, each with its own columns."""
+    rows = keep(legacy.migrate_legacy_logs(store), folder)
+    common = ["log_id", "object_id", "date_created"]
+    for target, name, columns in (("download", "download_log", ["file_id", "order_id", "price_id", "customer_id", "ip"]), ("log", "general_log", ["content"]),
+                                  ("api_request", "api_request_log", ["user_id", "api_key", "token", "version", "time", "ip", "request", "content"])):
+        keep(rows.filter(F.col("target") == target).select(*common, *columns), folder, name)
+    return rows
+
+
+@in_folder
+def decided_checkouts(store: Store, folder: str) -> DataFrame:
+    """The rate decision for every logged checkout attempt in ``decisions``, summed per burst."""
+    return keep(ratelimits.summarize_bursts(keep(ratelimits.decide_checkouts(store), folder, "decisions")), folder)

@@ -93,6 +93,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("actor", S), ("status_from", S), ("status_to", S), ("amount", MONEY), ("reason", S),
         ("payload", S), ("event_time", TS), ("received_time", TS),
     ),
+    "sessions": _struct(("session_id", L), ("session_key", S), ("session_value", S), ("session_expiry", L)),
+    "site_records": _struct(
+        ("record_id", L), ("user_id", L), ("meta_key", S), ("meta_value", S), ("log_type", S), ("parent", L),
+        ("title", S), ("content", S), ("excerpt", S), ("date_created", TS), ("meta", T.ArrayType(META_ENTRY)),
+    ),
+    "request_log": _struct(
+        ("id", L), ("type", S), ("client_key", S), ("user_id", L), ("api_key", S), ("token", S), ("version", S),
+        ("request", S), ("error", S), ("ip", S), ("time", S), ("date_created", TS), ("date_modified", TS),
+    ),
+    "email_log": _struct(
+        ("id", L), ("type", S), ("object_id", L), ("object_type", S), ("email", S), ("email_id", S), ("subject", S),
+        ("payload", S), ("date_created", TS), ("date_modified", TS),
+    ),
 }
 
 # Foreign keys where the raw tables write 0 for "none".
@@ -108,6 +121,9 @@ ZERO_AS_NONE: dict[str, tuple[str, ...]] = {
     "discounts": ("parent",),
     "tax_rates": (),
     "file_downloads": ("product_id", "order_id", "customer_id"),
+    "site_records": ("user_id", "parent"),
+    "request_log": ("user_id",),
+    "email_log": ("object_id",),
 }
 
 # Tables with a creation time, used to partition typed snapshots by month.

@@ -8,7 +8,7 @@ from shopledger.session import build_session
 
 TABLES = ("store_orders", "order_items", "order_adjustments", "order_addresses", "order_transactions",
           "store_customers", "customer_emails", "products", "discounts", "tax_rates", "file_downloads",
-          "order_events")
+          "order_events", "sessions", "site_records", "request_log", "email_log")
 
 
 def data_dir(scale: str) -> str:

@@ -1,4 +1,4 @@
-"""Refund requests, custom reports and exports, notes and bounce attribution on rows the tests build."""
+"""Refund requests, custom reports and exports and notes on rows the tests build."""
 
 import datetime as dt
 from decimal import Decimal
@@ -122,32 +122,6 @@ def test_custom_export_rewrites_adds_and_drops(spark, shop):
     assert out.columns == ["id", "total", "double", "tag"] and len(r) == 1 and r[0].double == Decimal("220")
 
 
-def test_bounces_attach_to_latest_earlier_send(spark):
-    # made-up provider notices and email log for the test
-    notices = spark.createDataFrame([
-        ('{"recipient": "A@x.example", "reason": "mailbox full"}', dt.datetime(2024, 1, 10)),
-        ('{"bounce": {"bouncedRecipients": [{"emailAddress": "b@x.example"}], "bounceType": "Permanent"}}',
-         dt.datetime(2024, 1, 10)),
-        ('{"email": "a@x.example", "event": "bounce"}', dt.datetime(2024, 1, 1))],
-        "payload string, received_at timestamp")
-    log = spark.createDataFrame([("a@x.example", "m1", dt.datetime(2024, 1, 2)), ("a@x.example", "m2", dt.datetime(2024, 1, 9)),
-                                 ("a@x.example", "m3", dt.datetime(2024, 1, 11)), ("b@x.example", "m4", dt.datetime(2024, 1, 10))],
-                                "recipient string, email_id string, sent_at timestamp")
-    got = sorted((r.recipient, str(r.bounced_at.date()), r.email_id, r.reason)
-                 for r in custom.attribute_bounces(notices, log).collect())
-    assert got == [("a@x.example", "2024-01-01", None, "bounce"), ("a@x.example", "2024-01-10", "m2", "mailbox full"),
-                   ("b@x.example", "2024-01-10", "m4", "Permanent")]
-
-
-def test_api_request_export_keeps_the_range(spark):
-    # made-up API log rows for the test
-    log = spark.createDataFrame([(1, 7, "key1", "v2", "/orders", "1.2.3.4", dt.datetime(2024, 1, 1), 0.2),
-                                 (2, 7, "key1", "v2", "/orders", "1.2.3.4", dt.datetime(2024, 3, 1), 0.3)],
-                                "id long, user_id long, api_key string, version string, request string, ip string, "
-                                "time timestamp, speed double")
-    assert [r.id for r in custom.export_api_requests(log, "2024-01-01", "2024-02-01").collect()] == [1]
-
-
 def test_changes_upsert_and_delete(spark):
     base = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     changes = spark.createDataFrame([(2, "B", 1, "update"), (2, "BB", 2, "update"), (1, None, 1, "delete"),

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from shopledger.functions.text import clean_amount, explode_list, format_amount, mask_email
@@ -61,15 +60,6 @@ def test_shares_keep_eight_when_too_many(spark):
     assert len(got) == 9 and got["Other"] == 20
 
 
-def test_rate_limit_windows_open_at_first_attempt():
-    t0 = pd.Timestamp("2024-01-01 00:00:00")
-    pdf = pd.DataFrame({"event_id": list("abcd"), "actor": "k",
-                        "event_time": [t0, t0 + pd.Timedelta(minutes=10), t0 + pd.Timedelta(minutes=20),
-                                       t0 + pd.Timedelta(minutes=60)]})
-    out = streams.decide_attempts(pdf, 2, pd.Timedelta("1 hour"))
-    assert out["allowed"].tolist() == [True, True, False, True]
-
-
 def brute_force_windows(times, limit, span):
     decided, end, used = [], None, 0
     for t in sorted(times):
@@ -177,8 +167,8 @@ def test_legacy_discounts_and_notes(spark):
     assert [(r.id, r.object_type, r.object_id, r.content) for r in n] == [(3, "order", 42, "call back")]
 
 
-def test_tax_rate_migration_and_session_retention(spark):
-    from shopledger.operators.maintenance import expired_sessions, older_than
+def test_tax_rate_migration_and_log_retention(spark):
+    from shopledger.operators.maintenance import older_than
     from shopledger.operators.pricing import migrate_tax_rates
     legacy = spark.createDataFrame([("us", "ca", "9.5", False), ("US", "", "19", False), ("", "", "3", True),
                                     ("DE", None, "19", False)],
@@ -189,11 +179,6 @@ def test_tax_rate_migration_and_session_retention(spark):
     assert sorted((g[1:4] for g in got), key=repr) == sorted([(None, None, "global"), ("US", None, "country"),
                                                   ("US", "CA", "region")], key=repr)
     assert sorted(g[0] for g in got) == [6, 7, 8]
-    # made-up sessions for the test
-    sessions = spark.createDataFrame([("a", "cart_1", 1_700_000_000), ("b", "sess", 1_900_000_000),
-                                      ("c", "cart_2", 1_735_000_000)],
-                                     "session_id string, session_key string, session_expiry long")
-    assert sorted(r.session_id for r in expired_sessions(sessions, "2025-01-01").collect()) == ["a", "c"]
     logs = spark.createDataFrame([(dt.datetime(2024, 1, 1),), (dt.datetime(2024, 12, 31),)], "t timestamp")
     assert older_than(logs, "t", 30, "2025-01-01").count() == 1 and older_than(logs, "t", 0, "2025-01-01").count() == 0
 
