@@ -155,19 +155,18 @@ def normalize_locations(df: DataFrame, places: DataFrame, country: str = "countr
     ``places`` has ``country_code``, ``country_name``, ``region_code`` and
     ``region_name`` (region columns NULL on country rows). Matching ignores
     case and surrounding blanks; values with no match are kept as they are.
-    A place table is bounded by geography, so it is broadcast.
     """
     src, dst = ("name", "code") if to == "code" else ("code", "name")
     cty = places.filter(F.col("region_code").isNull()).select(
         F.upper(F.trim(f"country_{src}")).alias("_ck"), F.col(f"country_{dst}").alias("_cv"),
         F.col("country_code").alias("_cc")).dropDuplicates(["_ck"])
-    out = df.withColumn("_ck", F.upper(F.trim(country))).join(F.broadcast(cty), "_ck", "left")
+    out = df.withColumn("_ck", F.upper(F.trim(country))).join(cty, "_ck", "left")
     out = out.withColumn(country, F.coalesce("_cv", country))
     if region is not None:
         reg = places.filter(F.col("region_code").isNotNull()).select(
             F.col("country_code").alias("_cc2"), F.upper(F.trim(f"region_{src}")).alias("_rk"),
             F.col(f"region_{dst}").alias("_rv")).dropDuplicates(["_cc2", "_rk"])
         out = out.withColumn("_cc2", F.coalesce("_cc", F.upper(F.trim(country)))) \
-            .withColumn("_rk", F.upper(F.trim(region))).join(F.broadcast(reg), ["_cc2", "_rk"], "left") \
+            .withColumn("_rk", F.upper(F.trim(region))).join(reg, ["_cc2", "_rk"], "left") \
             .withColumn(region, F.coalesce("_rv", region))
     return out.select(*df.columns)

@@ -14,7 +14,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.functions import text
-from shopledger.operators import custom, finders, listings, mail, maintenance, metrics, pricing, products, refunds, series, windows
+from shopledger.operators import custom, finders, insights, listings, mail, maintenance, metrics, pricing, products, refunds, series, windows
 from shopledger.sources import exports, publish
 from shopledger.sources.store import open_store
 from shopledger.streaming import jobs as streams
@@ -160,6 +160,13 @@ expired_sessions = _on_folder(publish.remaining_sessions)
 migrate_customer_addresses = _on_folder(publish.migrated_addresses)
 migrate_legacy_logs = _on_folder(publish.migrated_logs)
 rate_limit_hot_keys = _on_folder(publish.decided_checkouts)
+erase_customers = _on_folder(publish.erased_customers)
+bought_together = _on_folder(insights.bought_together)
+cohort_retention = _on_folder(insights.cohort_retention)
+discount_breaches = _on_folder(insights.discount_breaches)
+month_end_statuses = _on_folder(insights.month_end_statuses)
+order_page = _on_folder(finders.order_page)
+variant_metrics = _on_folder(products.variant_metrics)
 
 
 def abuse_flags(spark: SparkSession, root: str, threshold: int = 50) -> DataFrame:

@@ -695,3 +695,18 @@ def page(df: DataFrame, orderby: Sequence[Column] | None = None, number: int = 1
     if with_total:
         out = with_totals(out, df.agg(F.count(F.lit(1)).alias("total_rows")))
     return out
+
+
+def order_page(store: Store, start: str = "2024-10-01", least: int = 20, attribute: str = "payment_method_type", number: int = 100) -> DataFrame:
+    """The newest large sales since ``start`` that carry an attribute, as one page of the order list, with the number of all that fit."""
+    orders = filter_dates(find(store.store_orders, type="sale"), [{"column": "date_created", "after": start, "inclusive": True}])
+    orders = filter_meta(filter_compare(orders, [("total", ">=", least), ("status", "NOT IN", ["trash"])]), "meta", [(attribute, "EXISTS", None)])
+    return page(orders.select("id", "date_created", "status", "total", "currency"), [F.desc("date_created"), F.desc("id")], number, with_total=True)
+
+
+ORDER_PAGE_SQL = """
+SELECT id, date_created, status, total, currency, count(*) OVER () AS total_rows FROM store_orders
+WHERE type = 'sale' AND date_created >= TIMESTAMPTZ '2024-10-01 00:00:00+00' AND total >= 20 AND status NOT IN ('trash')
+  AND len(list_filter(meta, lambda m: m.meta_key = 'payment_method_type')) > 0
+ORDER BY date_created DESC, id DESC LIMIT 100
+"""

@@ -500,41 +500,45 @@ def reassign_orders(store: Store, moves: DataFrame | None = None) -> DataFrame:
                 F.col("new_email").alias("email"))
 
 
-def affected_keys(store: Store, after: DataFrame | None = None) -> DataFrame:
-    """Customers and products whose cached totals a change of orders affects.
+#: What a customer's or a product's totals are made of, by table.
+COUNTED = {"store_orders": ["customer_id", "status", "subtotal", "discount", "tax", "total", "rate"],
+           "order_items": ["order_id", "product_id", "status", "quantity", "subtotal", "discount", "tax", "total", "rate"]}
 
-    ``after`` is the order table after the change (by default: the store's
-    status-change events applied). An order is changed when its status,
-    amounts, rate or owner differ; both its old and new customers are
-    affected, and every product on its lines. New pending orders are ignored.
+
+def differing(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Ids whose ``columns`` differ between two versions of a table, with the struct of each version (null where absent)."""
+    b, a = (df.select("id", F.struct(*columns).alias(name)) for df, name in ((before, "_before"), (after, "_after")))
+    return b.join(a, "id", "full").filter(~F.col("_before").eqNullSafe(F.col("_after")))
+
+
+def affected_keys(store: Store, after: DataFrame | None = None, after_items: DataFrame | None = None) -> DataFrame:
+    """Customers and products whose cached totals a change of orders or of their lines affects.
+
+    ``after`` and ``after_items`` are the order and line tables after the change
+    (by default: the store's status-change events applied, and the same lines).
+    Of a moved order both customers are affected, of a changed line both
+    products and the customer. New pending orders are ignored.
     """
-    before = store.store_orders
     if after is None:
         # only statuses change: the changed orders are those whose merged status differs
         ids = merge_status_changes(store).filter("changed").select("id")
-        changed = before.join(ids, "id", "left_semi").select(
-            "id", F.col("customer_id").alias("b_customer_id"), F.col("customer_id").alias("a_customer_id"))
+        changed = store.store_orders.join(ids, "id", "left_semi").select("id", F.array("customer_id").alias("customers"))
     else:
-        changed = _changed_orders(before, after)
-    customers = changed.select(F.explode(F.array("b_customer_id", "a_customer_id")).alias("key")) \
-        .filter(F.col("key").isNotNull() & (F.col("key") != 0)).distinct() \
-        .select(F.lit("customer").alias("kind"), "key")
-    products = store.order_items.join(changed.select(F.col("id").alias("order_id")), "order_id", "left_semi") \
-        .select(F.col("product_id").alias("key")).distinct().select(F.lit("product").alias("kind"), "key")
-    return customers.unionByName(products)
-
-
-def _changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Orders whose status, amounts, rate or owner differ between two versions (new pending ones ignored)."""
-    cols = ["status", "subtotal", "discount", "tax", "total", "rate", "customer_id"]
-    b = before.select("id", *[F.col(c).alias(f"b_{c}") for c in cols])
-    a = after.select("id", *[F.col(c).alias(f"a_{c}") for c in cols])
-    j = b.join(a, "id", "full")
-    diff = F.lit(False)
-    for c in cols:
-        diff = diff | ~F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
-    new_pending = F.col("b_status").isNull() & (F.col("a_status") == "pending")
-    return j.filter(diff & ~new_pending)
+        changed = differing(store.store_orders, after, COUNTED["store_orders"]).filter(~(F.col("_before").isNull() & (F.col("_after.status") == "pending"))) \
+            .select("id", F.array("_before.customer_id", "_after.customer_id").alias("customers"))
+    now = after if after is not None else store.store_orders
+    items = after_items if after_items is not None else store.order_items
+    orders = changed.select(F.col("id").alias("order_id"))
+    products = store.order_items.unionByName(items.select(*store.order_items.columns)) if after_items is not None else items
+    products = products.join(orders, "order_id", "left_semi").select(F.col("product_id").alias("key"))
+    customers = changed.select(F.explode("customers").alias("key"))
+    if after_items is not None:
+        lines = differing(store.order_items, items, COUNTED["order_items"]).select(F.explode(F.array("_before", "_after")).alias("_line")).select("_line.*")
+        products = products.union(lines.select("product_id"))
+        owners = store.store_orders.select("id", "customer_id").union(now.select("id", "customer_id")).distinct()
+        customers = customers.union(owners.join(lines.select(F.col("order_id").alias("id")), "id", "left_semi").select("customer_id"))
+    return customers.filter("key <> 0").distinct().select(F.lit("customer").alias("kind"), "key") \
+        .union(products.filter("key IS NOT NULL").distinct().select(F.lit("product"), "key"))
 
 
 def apply_changes(df: DataFrame, changes: DataFrame, key: str = "id", version: str = "version",

@@ -3,7 +3,7 @@
 Per-order work (allocating a code over an order's lines, capping a line's
 discounts) uses windows partitioned by the order or the line, so each window
 partition is one order's handful of rows. Tax rates are a table of places,
-bounded by geography rather than by order volume, so they are broadcast.
+bounded by geography rather than by order volume, so Spark can broadcast them.
 """
 
 from __future__ import annotations
@@ -50,11 +50,11 @@ def resolve_rates(places: DataFrame, rates: DataFrame, country: str = "country",
     """Add ``rate_id``, ``percent`` (0 when none) and ``level`` to rows that have a country and region."""
     region_r, country_r, glob = best_rates(rates)
     out = places.withColumn("_c", up(country)).withColumn("_s", up(region))
-    out = out.join(F.broadcast(region_r.select(F.col("c").alias("_c"), F.col("s").alias("_s"),
-                                               F.col("id").alias("_rid"), F.col("amount").alias("_ramt"))),
+    out = out.join(region_r.select(F.col("c").alias("_c"), F.col("s").alias("_s"),
+                                               F.col("id").alias("_rid"), F.col("amount").alias("_ramt")),
                    ["_c", "_s"], "left")
-    out = out.join(F.broadcast(country_r.select(F.col("c").alias("_c"), F.col("id").alias("_cid"),
-                                                F.col("amount").alias("_camt"))), ["_c"], "left")
+    out = out.join(country_r.select(F.col("c").alias("_c"), F.col("id").alias("_cid"),
+                                                F.col("amount").alias("_camt")), ["_c"], "left")
     out = with_totals(out, glob.select(F.col("id").alias("_gid"), F.col("amount").alias("_gamt")))
     return out.select(
         *places.columns,
@@ -119,7 +119,7 @@ def order_tax_rates(store: Store) -> DataFrame:
     hits = F.filter("meta", lambda m: m["meta_key"] == "tax_rate")
     legacy = F.when(F.size(hits) > 0, F.element_at(hits, -1)["meta_value"])
     frac = F.expr("try_cast(trim(_legacy) AS decimal(38,18))")
-    out = o.select("id", "tax_rate_id", "tax", legacy.alias("_legacy")).join(F.broadcast(rates), "tax_rate_id", "left")
+    out = o.select("id", "tax_rate_id", "tax", legacy.alias("_legacy")).join(rates, "tax_rate_id", "left")
     use_rate = (F.col("tax_rate_id") != 0) & F.col("_amt").isNotNull()
     use_meta = ~use_rate & (F.col("tax") != 0) & F.col("_legacy").isNotNull()
     return out.select(
@@ -196,7 +196,7 @@ def tax_by_location(store: Store) -> DataFrame:
     countries = active.filter(F.col("scope") == "country").select(up("country").alias("c")).distinct() \
         .withColumn("has_country", F.lit(True))
     located = o.join(addr, "order_id", "left") \
-        .join(F.broadcast(regions), ["c", "s"], "left").join(F.broadcast(countries), ["c"], "left")
+        .join(regions, ["c", "s"], "left").join(countries, ["c"], "left")
     country = F.when(F.col("has_region") | F.col("has_country"), F.col("c")).otherwise(F.lit("global"))
     region = F.when(F.col("has_region"), F.col("s"))
     agg = located.groupBy(country.alias("country"), region.alias("region")).agg(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.frames import with_totals
-from shopledger.operators import custom, full_refunds, maintenance, ownership, pricing, products, ratelimits, refunds, windows
+from shopledger.operators import custom, erasure, full_refunds, maintenance, ownership, pricing, products, ratelimits, refunds, windows
 from shopledger.session import work_dir
 from shopledger.sources import exports, legacy, load
 from shopledger.sources.store import Store
@@ -329,3 +329,12 @@ def migrated_logs(store: Store, folder: str) -> DataFrame:
 def decided_checkouts(store: Store, folder: str) -> DataFrame:
     """The rate decision for every logged checkout attempt in ``decisions``, summed per burst."""
     return keep(ratelimits.summarize_bursts(keep(ratelimits.decide_checkouts(store), folder, "decisions")), folder)
+
+
+@in_folder
+def erased_customers(store: Store, folder: str) -> DataFrame:
+    """Every table that names the erased customers, without their deleted records and personal texts."""
+    rows = keep(erasure.erase_customers(store), folder)
+    for name in (*erasure.PERSONAL, "order_items", "order_transactions", "order_adjustments"):
+        keep(erasure.erased(store, name, rows), folder, name)
+    return rows
