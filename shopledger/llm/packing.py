@@ -135,8 +135,8 @@ def tokenized(docs: DataFrame, tokenizer: str, limit: int, with_ids: bool = Fals
         model = WordTokenizer.load(tokenizer)
         for b in batches:
             rows = []
-            for doc, text in zip(b["doc_id"].to_pylist(), b["text"], strict=True):
-                ids = model.ids(text.as_py()) + END
+            for doc, found in zip(b["doc_id"].to_pylist(), model.ids(text.as_py() for text in b["text"]), strict=True):
+                ids = found + END
                 for k, at in enumerate(range(0, len(ids), 4 * limit)):
                     part = ids[at:at + 4 * limit]
                     rows.append((doc, k, at // 4, len(part) // 4, crc32(part), *[np.frombuffer(part, "<i4")] * with_ids))

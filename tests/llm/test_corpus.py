@@ -295,6 +295,12 @@ def test_packing(spark, folder):
         assert [at for at, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 4096
 
 
+def test_words_tokenized_together_keep_their_ids():
+    tokenizer = WordTokenizer.load(default_tokenizer())
+    texts = ["", "a|b | c||", "|", "Hello HELLO, world's 12", "H\u0331 J\u030c E\u0301 \u0130", "x\u00a0y", "\u0301 z"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.ids(t.encode() for t in texts)] == [tokenizer.model.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_plan_wastes_little():
     rng = np.random.default_rng(2)
     counts = np.bincount(np.minimum(rng.lognormal(6.5, 1, 20000).astype(int) + 1, 4096), minlength=4097)
