@@ -14,14 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.llm.common import raw, read_table, saved
 from shopledger.llm.components import components
 from shopledger.llm.shingles import mixed, normal, shingle_set
 
-#: Minhashes of a signature, one byte each.
+#: Minhashes of a signature, two bytes each.
 WIDTH = 144
 #: Share of the pairs just similar enough that the keys may miss.
 MISSED = 1 / 2600
@@ -35,7 +35,7 @@ class Search(NamedTuple):
 
     ``wide`` and ``crowded`` hold the keys in each of the two collections and the
     minhashes in a key, for the whole corpus and for crowded groups. Documents
-    with ``alike`` equal signature bytes or more are compared in full.
+    with ``alike`` equal minhashes or more are compared in full.
     """
 
     percent: int
@@ -54,16 +54,16 @@ def search(percent: int) -> Search:
                 return n, rows
         raise ValueError(f"{WIDTH} minhashes are too few to find documents that share {percent} percent")
 
-    equal = share + (1 - share) / 256
+    equal = share + (1 - share) / 2 ** 16
     return Search(percent, shape(3), shape(4), int(WIDTH * equal - 4.3 * (WIDTH * equal * (1 - equal)) ** 0.5))
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """The low byte of each minhash."""
+    """The low two bytes of each minhash."""
     least = np.full(WIDTH, 2 ** 64 - 1, np.uint64)
     for i in range(0, len(shingles), 1024):
         least = np.minimum(least, ((shingles[i:i + 1024] ^ SEEDS[0]) * (SEEDS[1] | np.uint64(1))).min(axis=1))
-    return mixed(least).astype(np.uint8).tobytes()
+    return mixed(least).astype("<u2").tobytes()
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -95,18 +95,22 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", raw().alias("text")).mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def table_keys(shape: tuple[int, int]) -> Column:
-    """The keys of all tables: each pair of a key of the first and one of the second collection."""
-    n, rows = shape
-    key = lambda i: F.substring("sig", i * rows + 1, rows)
-    return F.array(*[F.xxhash64(F.lit(i * n + j), key(i), key(n + j)) for i in range(n) for j in range(n)])
-
-
 def groups(nodes: DataFrame, shape: tuple[int, int]) -> DataFrame:
-    """(key, node, n, least) for the keys that several nodes share."""
-    rows = nodes.select("node", F.explode(table_keys(shape)).alias("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("least")).where("n > 1")
-    return saved(rows.join(shared, "key"), "groups")
+    """(key, node, n, least) for the table keys that several nodes share.
+
+    Each pair of a key of the first and one of the second collection makes a
+    table key. Two nodes that share it share both of its parts, so only parts
+    that some other node has too are combined; most documents have none.
+    """
+    n, rows = shape
+    parts = F.array(*[F.xxhash64(F.lit(i), F.substring("sig", 2 * i * rows + 1, 2 * rows)) for i in range(2 * n)])
+    single = nodes.select("node", F.posexplode(parts).alias("i", "part"))
+    often = single.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    first, second = (F.collect_list(F.when(half, F.col("part"))).alias(name) for half, name in ((F.col("i") < n, "x"), (F.col("i") >= n, "y")))
+    combined = F.flatten(F.transform("x", lambda x: F.transform("y", lambda y: F.xxhash64(x, y))))
+    keys = saved(single.join(often, "part", "left_semi").groupBy("node").agg(first, second).select("node", F.explode(combined).alias("key")), "keys")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("least")).where("n > 1")
+    return saved(keys.join(shared, "key"), "groups")
 
 
 def pairs_within(members: DataFrame, nodes: DataFrame, how: Search, closest: bool) -> DataFrame:
@@ -122,7 +126,7 @@ def pairs_within(members: DataFrame, nodes: DataFrame, how: Search, closest: boo
             for group in batch["members"]:
                 rows = group.values
                 ids, size, part = (rows.field(k).to_numpy() for k in ("node", "n_shingles", "component"))
-                sigs = np.frombuffer(b"".join(rows.field("sig").to_pylist()), np.uint8).reshape(len(rows), -1)
+                sigs = np.frombuffer(b"".join(rows.field("sig").to_pylist()), "<u2").reshape(len(rows), -1)
                 for i in range(len(rows) - 1):
                     same = (sigs[i + 1:] == sigs[i]).sum(axis=1)
                     near = (same >= how.alike) & (part[i + 1:] != part[i])
@@ -156,8 +160,9 @@ def find_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     first each node meets only its closest partner in every small group, and
     the smallest node in groups that even the longer keys leave large. This
     joins most versions of a text. Afterwards all remaining pairs of different
-    components that share a key are compared, so a link between two components
-    is missed only if the keys miss it.
+    components that share a key are compared. So a link between two components
+    is missed only if the keys miss it or if its signatures differ more than
+    ``alike`` allows, about 1 in 100,000.
 
     Texts without words are linked with nothing. Rows without ``doc_id`` are
     linked with nothing either and kept. Repeated rows get the same result.
