@@ -22,7 +22,7 @@ from shopledger.streaming import jobs as streams
 
 def _on_folder(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """The operator on the store tables of a folder."""
-    @wraps(operator, assigned=("__doc__",), updated=())
+    @wraps(operator, assigned=("__name__", "__doc__"), updated=())
     def job(spark: SparkSession, root: str, *args: object, **options: object) -> DataFrame:
         return operator(open_store(spark, root), *args, **options)
     return job

@@ -28,6 +28,11 @@ def keep(df: DataFrame, folder: str, name: str = "result") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_all(parts: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write every part of an import as a table of its own and return the written parts."""
+    return {name: keep(df, folder, name) for name, df in parts.items()}
+
+
 def in_folder(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a job choose a fresh folder when the caller names none."""
     @wraps(job)
