@@ -51,10 +51,9 @@ def resolve_rates(places: DataFrame, rates: DataFrame, country: str = "country",
     region_r, country_r, glob = best_rates(rates)
     out = places.withColumn("_c", up(country)).withColumn("_s", up(region))
     out = out.join(region_r.select(F.col("c").alias("_c"), F.col("s").alias("_s"),
-                                               F.col("id").alias("_rid"), F.col("amount").alias("_ramt")),
+                                    F.col("id").alias("_rid"), F.col("amount").alias("_ramt")),
                    ["_c", "_s"], "left")
-    out = out.join(country_r.select(F.col("c").alias("_c"), F.col("id").alias("_cid"),
-                                                F.col("amount").alias("_camt")), ["_c"], "left")
+    out = out.join(country_r.select(F.col("c").alias("_c"), F.col("id").alias("_cid"), F.col("amount").alias("_camt")), ["_c"], "left")
     out = with_totals(out, glob.select(F.col("id").alias("_gid"), F.col("amount").alias("_gamt")))
     return out.select(
         *places.columns,
