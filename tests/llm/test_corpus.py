@@ -143,6 +143,16 @@ def test_removed_passages_equal_brute_force(spark):
     assert got[None].n_removed == 0
 
 
+def test_shared_phrases_are_not_compared_by_window(spark, monkeypatch):
+    rng, phrases = random.Random(4), [" ".join(words(k, 6)) for k in range(20)]
+    texts = [" ".join(f"{rng.choice(phrases)} {rng.getrandbits(160):x}" for _ in range(20)) for _ in range(20)]
+    compared, windows = [], repeats.windows
+    monkeypatch.setattr(repeats, "windows", lambda some: compared.append(some.count()) or windows(some))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert all(r.n_removed == 0 for r in repeats.remove_repeats(docs).collect())
+    assert compared == [0]
+
+
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     rng, base = random.Random(3), words(7, 200)
     texts = [" ".join(w for w in base if rng.random() > rng.choice([0, 0.01, 0.03])) for _ in range(60)]
