@@ -10,7 +10,7 @@ are only numbered within their length.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -23,6 +23,8 @@ from shopledger.llm.common import partitions, raw, read_table, saved
 from shopledger.llm.tokens import WordTokenizer, default_tokenizer
 
 LIMIT = 4096
+#: Ids that a task gathers before it passes them on, so that its memory does not grow with the texts of a batch.
+HELD = 1_000_000
 END = np.array([1], "<u4").tobytes()
 
 
@@ -127,24 +129,30 @@ def plan_packing(counts: np.ndarray) -> Plan:
     return Plan(*table.T, sequence)
 
 
+def pieces(batches: Iterable[pa.RecordBatch], model: WordTokenizer, limit: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """(doc_id, piece, start, length, ids_crc32[, ids]) of the texts, given out whenever ``HELD`` ids have come together."""
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+    for b in batches:
+        rows, held = [], 0
+        for doc, found in zip(b["doc_id"], model.ids(text.as_py() for text in b["text"]), strict=True):
+            ids = found + END
+            for k, at in enumerate(range(0, len(ids), 4 * limit)):
+                part = ids[at:at + 4 * limit]
+                rows.append((doc.as_py(), k, at // 4, len(part) // 4, crc32(part), *[np.frombuffer(part, "<i4")] * with_ids))
+                held += len(part) // 4
+                if held >= HELD:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
+                    rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
+
+
 def tokenized(docs: DataFrame, tokenizer: str, limit: int, with_ids: bool = False) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32[, ids]): the token ids of each row and an end id, cut at the limit."""
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = WordTokenizer.load(tokenizer)
-        for b in batches:
-            rows = []
-            for doc, found in zip(b["doc_id"].to_pylist(), model.ids(text.as_py() for text in b["text"]), strict=True):
-                ids = found + END
-                for k, at in enumerate(range(0, len(ids), 4 * limit)):
-                    part = ids[at:at + 4 * limit]
-                    rows.append((doc, k, at // 4, len(part) // 4, crc32(part), *[np.frombuffer(part, "<i4")] * with_ids))
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[i]) for i in range(len(names))], names)
-
-    return docs.select("doc_id", raw().alias("text")).mapInArrow(cut, schema)
+    return docs.select("doc_id", raw().alias("text")) \
+        .mapInArrow(lambda batches: pieces(batches, WordTokenizer.load(tokenizer), limit, with_ids), schema)
 
 
 def pack(docs: DataFrame, tokenizer: str, limit: int = LIMIT, with_ids: bool = False) -> DataFrame:

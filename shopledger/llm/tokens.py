@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 UPPER = "A B C D E F G H I J K L M N O P Q R S T U V W X Y Z THE OF"
 #: Words of as many texts as are tokenized together.
 TOGETHER = 100_000

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopledger.llm import anomalies, extraction, mixing, neardups, packing, repeats, shards, sketches, surrogates, urlrules
@@ -311,6 +312,15 @@ def test_words_tokenized_together_keep_their_ids():
     assert [np.frombuffer(x, "<u4").tolist() for x in tokenizer.ids(t.encode() for t in texts)] == [tokenizer.model.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_pieces_are_passed_on_before_a_batch_ends(monkeypatch):
+    monkeypatch.setattr(packing, "HELD", 1000)
+    texts = [" ".join(words(k, 300)).encode() for k in range(20)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(20)), pa.array(texts)], ["doc_id", "text"])
+    found = list(packing.pieces([batch], WordTokenizer.load(default_tokenizer()), 512, True))
+    assert len(found) > 1 and all(sum(b["length"].to_pylist()[:-1]) < 1000 for b in found)
+    assert {d for b in found for d in b["doc_id"].to_pylist()} == set(range(20))
+
+
 def test_plan_wastes_little():
     rng = np.random.default_rng(2)
     counts = np.bincount(np.minimum(rng.lognormal(6.5, 1, 20000).astype(int) + 1, 4096), minlength=4097)
