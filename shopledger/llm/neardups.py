@@ -4,6 +4,10 @@ A table of the index needs a key that near-duplicates share and others do not.
 Instead of new minhashes for each table, two small collections of keys are
 taken from the signature, and every table combines one key of either: 9 + 9
 keys make 81 tables. Candidates are compared on their full shingle sets.
+
+Many versions of one text share nearly all keys. They are told apart by what
+few of them have: two of them can only be similar enough if they share one of
+their rarest shingles and enough of those after it.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.llm.common import raw, read_table, saved
@@ -25,7 +29,7 @@ from shopledger.llm.shingles import mixed, normal, shingle_set
 WIDTH = 144
 #: Share of the pairs just similar enough that the keys may miss.
 MISSED = 1 / 2600
-#: Groups up to this size are compared pair by pair; larger ones are split by the longer keys.
+#: Groups up to this size are compared pair by pair; documents of larger ones by their rarest shingles.
 SMALL = 50
 SEEDS = np.random.default_rng(11).integers(0, 2 ** 63, (2, WIDTH, 1), np.uint64)
 
@@ -116,8 +120,8 @@ def groups(nodes: DataFrame, shape: tuple[int, int]) -> DataFrame:
 def pairs_within(members: DataFrame, nodes: DataFrame, how: Search, closest: bool) -> DataFrame:
     """Pairs (a, b) from each small group whose signatures and sizes allow a link.
 
-    Only nodes of different components are paired; with ``closest`` every node
-    only with the most similar one after it.
+    Only nodes of different components are paired, and no two ``crowded`` ones;
+    with ``closest`` every node only with the most similar one after it.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +129,11 @@ def pairs_within(members: DataFrame, nodes: DataFrame, how: Search, closest: boo
             found = set()
             for group in batch["members"]:
                 rows = group.values
-                ids, size, part = (rows.field(k).to_numpy() for k in ("node", "n_shingles", "component"))
+                ids, size, part, crowded = (rows.field(k).to_numpy(zero_copy_only=False) for k in ("node", "n_shingles", "component", "crowded"))
                 sigs = np.frombuffer(b"".join(rows.field("sig").to_pylist()), "<u2").reshape(len(rows), -1)
                 for i in range(len(rows) - 1):
                     same = (sigs[i + 1:] == sigs[i]).sum(axis=1)
-                    near = (same >= how.alike) & (part[i + 1:] != part[i])
+                    near = (same >= how.alike) & (part[i + 1:] != part[i]) & ~(crowded[i + 1:] & crowded[i])
                     near &= 100 * np.minimum(size[i + 1:], size[i]) >= how.percent * np.maximum(size[i + 1:], size[i])
                     if closest and near.any():
                         near = np.arange(len(near)) == np.argmax(same * near)
@@ -138,11 +142,54 @@ def pairs_within(members: DataFrame, nodes: DataFrame, how: Search, closest: boo
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     mixed_groups = members.where(F.col("n") <= SMALL).join(nodes, "node").groupBy("key") \
-        .agg(F.collect_list(F.struct("node", "n_shingles", "sig", "component")).alias("members"),
-             F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        .agg(F.collect_list(F.struct("node", "n_shingles", "sig", "component", "crowded")).alias("members"),
+             F.min("component").alias("x"), F.max("component").alias("y"), F.every("crowded").alias("all")).where("x <> y AND NOT all")
     return mixed_groups.select("members").mapInArrow(compare, "a long, b long").distinct()
 
 
+def rarest(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(key, node, size, left): the rarest shingles of ``nodes`` that others of them have too.
+
+    ``left`` counts the shared shingles of the node from this one on, rarest
+    first. All nodes have the same order, so two nodes share no more than what
+    is left of either at the first shingle they share. Shingles with less left
+    than any link needs are left out.
+    """
+    own = sets.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates() \
+        .select(F.col("doc_id").alias("node"), F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    often = own.groupBy("key").agg(F.count("*").alias("often")).where("often > 1")
+    last = Window.partitionBy("node", "size").orderBy(F.desc("often"), F.desc("key"))
+    return own.join(often, "key").withColumn("left", F.row_number().over(last)).where(100 * F.col("left") >= percent * F.col("size")) \
+        .select("key", "node", "size", "left")
+
+
+def enough(left: Column, sizes: Column, percent: int) -> Column:
+    """Whether nodes that share up to ``left`` shingles, of ``sizes`` in all, can be linked."""
+    return (100 + percent) * left >= percent * sizes
+
+
+def pairs_with_fullest(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of every node and, for each of its rarest shingles, the node that has the largest share left there."""
+    top = rare.groupBy("key").agg(F.max(F.struct((F.col("left") / F.col("size")).alias("share"), "node", "size", "left")).alias("top"))
+    return rare.join(top, "key").where(enough(F.least("left", "top.left"), F.col("size") + F.col("top.size"), percent)) \
+        .select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b"))
+
+
+def pairs_across(rare: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components whose rarest shingles allow a link.
+
+    In each group the nodes outside its largest component are compared with all others.
+    """
+    rare = rare.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = rare.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("size").alias("least"))
+    split = parts.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.min("least").alias("least"), F.count("*").alias("parts")).where("parts > 1")
+    apart = saved(rare.join(split, "key"), "apart")
+    others = apart.where(F.col("component") != F.col("main")).where(enough(F.col("left"), F.col("size") + F.col("least"), percent)) \
+        .select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("size").alias("n"), F.col("left").alias("rest"))
+    return apart.join(others, "key").where("component <> other").where(enough(F.least("left", "rest"), F.col("size") + F.col("n"), percent)) \
+        .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     both = F.size(F.array_intersect("x", "y"))
@@ -158,11 +205,11 @@ def find_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     Documents are linked if they share ``percent`` of all their shingles or more.
     Equal texts are one node of the graph, so copies are never compared. At
     first each node meets only its closest partner in every small group, and
-    the smallest node in groups that even the longer keys leave large. This
+    versions of large groups the fullest one that shares a rare shingle. This
     joins most versions of a text. Afterwards all remaining pairs of different
-    components that share a key are compared. So a link between two components
-    is missed only if the keys miss it or if its signatures differ more than
-    ``alike`` allows, about 1 in 100,000.
+    components that can be similar enough are compared. So a link between two
+    components is missed only if the keys miss it or, outside large groups, if
+    its signatures differ more than ``alike`` allows, about 1 in 100,000.
 
     Texts without words are linked with nothing. Rows without ``doc_id`` are
     linked with nothing either and kept. Repeated rows get the same result.
@@ -174,23 +221,18 @@ def find_components(docs: DataFrame, percent: int = 85) -> DataFrame:
                   .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sig").alias("sig")), "nodes")
     members = groups(nodes.select("node", "sig"), how.wide)
     crowd = members.where(F.col("n") > SMALL).select("node").distinct()
-    crowded = groups(nodes.select("node", "sig").join(crowd, "node", "left_semi"), how.crowded)
-    large = crowded.where(F.col("n") > SMALL)
+    crowded = saved(groups(nodes.select("node", "sig").join(crowd, "node", "left_semi"), how.crowded).select("node").distinct(), "crowded")
     sets = saved(shingle_sets(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")), "sets")
+    rare = saved(rarest(sets, crowded, percent), "rarest")
 
-    kinds = nodes.select("node", "n_shingles", "sig").withColumn("component", F.col("node"))
-    pairs = pairs_within(members, kinds, how, True).union(pairs_within(crowded, kinds, how, True)) \
-        .union(large.select(F.col("least").alias("a"), F.col("node").alias("b")))
+    kinds = nodes.select("node", "n_shingles", "sig").join(crowded.withColumn("crowded", F.lit(True)), "node", "left") \
+        .withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    pairs = pairs_within(members, kinds.withColumn("component", F.col("node")), how, True).union(pairs_with_fullest(rare, percent))
     links = saved(confirmed(pairs, sets, percent), "links")
     found = saved(components(links), "components")
 
-    kinds = kinds.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = large.select("key", "node").join(kinds.select("node", "component"), "node")
-    split = apart.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    apart = saved(apart.join(split.select("key", "x"), "key"), "apart")
-    others = apart.where("component <> x").select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    across = apart.join(others, "key").where("component <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-    more = saved(confirmed(pairs_within(members, kinds, how, False).union(pairs_within(crowded, kinds, how, False)).union(across), sets, percent), "links")
+    kinds = kinds.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    more = saved(confirmed(pairs_within(members, kinds, how, False).union(pairs_across(rare, found, percent)), sets, percent), "links")
     if not more.isEmpty():
         found = saved(components(links.union(more)), "components")
 

@@ -177,6 +177,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         assert got[None].kept
 
 
+@pytest.mark.parametrize(("percent", "kept"), [(80, 1), (85, 120)])
+def test_versions_of_one_text_are_not_compared_pair_by_pair(spark, monkeypatch, percent, kept):
+    base, compared, confirmed = words(12, 100), [], neardups.confirmed
+    monkeypatch.setattr(neardups, "confirmed", lambda pairs, *rest: compared.append(pairs.distinct().count()) or confirmed(pairs, *rest))
+    # A made-up form letter: two words differ in each, so any two letters share 86 of 106 shingles.
+    letters = [(k, " ".join([*base[:30], f"name{k}", *base[31:70], f"sum{k}", *base[71:]])) for k in range(120)]
+    got = neardups.find_components(spark.createDataFrame(letters, "doc_id long, text string"), percent)
+    assert got.where("kept").count() == kept
+    assert sum(compared) <= 3 * len(letters)
+
+
 def test_keys_of_crowded_groups_miss_no_more():
     for percent in (80, 85, 90):
         how = neardups.search(percent)
