@@ -12,6 +12,8 @@ REMEMBERED = 1_000_000
 UPPER = "A B C D E F G H I J K L M N O P Q R S T U V W X Y Z THE OF"
 #: Words of as many texts as are tokenized together.
 TOGETHER = 100_000
+#: New words in one text for the tokenizer; it gets slower per word on longer texts.
+ROW = 100
 
 
 class WordTokenizer:
@@ -64,7 +66,7 @@ class WordTokenizer:
     def learn(self, words: list[bytes]) -> None:
         """Tokenize new words in a row, with a bar between them; those that hold a bar themselves go one by one."""
         plain = [w for w in words if b"|" not in w]
-        rows = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
+        rows = [plain[i:i + ROW] for i in range(0, len(plain), ROW)]
         texts = [b" | ".join(row).decode("utf-8", "replace") for row in rows]
         for row, found in zip(rows, self.model.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, "<u4")

@@ -350,3 +350,17 @@ def test_pipeline_stages(spark, folder, empty):
             docs = corpus_pipeline.saved(stage(spark, docs, path))
         assert {"doc_id", "ids", "sequence_id", "offset"} <= set(docs.columns)
         assert docs.isEmpty() == (path == empty)
+
+
+def test_new_words_reach_the_tokenizer_in_short_texts():
+    tokenizer, seen = WordTokenizer(default_tokenizer()), []
+    whole, text = tokenizer.model, " ".join(words(13, 1000))
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    tokenizer.model = Watched()
+    assert [*tokenizer.ids([text.encode()])] == [np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    assert max(len(x.split()) for x in seen) < 200
