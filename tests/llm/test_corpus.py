@@ -144,6 +144,25 @@ def test_removed_passages_equal_brute_force(spark):
     assert got[None].n_removed == 0
 
 
+def test_texts_are_shuffled_once_to_remove_passages(spark, monkeypatch):
+    joined, all_runs, windows = [], repeats.all_runs, repeats.windows
+    monkeypatch.setattr(repeats, "all_runs", lambda some, gram: joined.append(some) or all_runs(some, gram))
+    monkeypatch.setattr(repeats, "windows", lambda some: joined.append(some) or windows(some))
+    a = " ".join(words(5, 80))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, a), (3, None), (None, a), (None, None)], "doc_id long, text string")
+    tables, limit = spark.catalog.listTables(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = repeats.remove_repeats(docs)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (*joined[1:], result)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 3 and all("Bucketed: true" in p for p in plans) and "Exchange" not in plans[-1]
+    assert spark.catalog.listTables() == tables
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in result.collect()) == \
+        [(0, 0, 0), (0, len(a), 0), (1, len(a), 0), (2, len(a), len(a)), (2, len(a), len(a)), (3, 0, 0)]
+
+
 def test_shared_phrases_are_not_compared_by_window(spark, monkeypatch):
     rng, phrases = random.Random(4), [" ".join(words(k, 6)) for k in range(20)]
     texts = [" ".join(f"{rng.choice(phrases)} {rng.getrandbits(160):x}" for _ in range(20)) for _ in range(20)]
