export_download_history: shuffle the download log once instead of twice

Symptom: The export shuffled about twice as many bytes as its tables hold.
Evidence: On 0.05 GB, 95 MB were shuffled. 87 MB of it were the download log, moved once to its customers and once more to its orders, with product titles and file names already attached.
Fix: User names are looked up for each pair of customer and order in the log and joined to the log once. Product titles and file names are joined last. Missing and repeated ids give the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 207 -> 219 s, shuffle 0.89 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 210 -> 172 MB; at 6 GB of input CPU 526 -> 532 s, shuffle 5.32 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.41 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 471 -> 277 MB; with hot keys, at 1 GB of input CPU 181 -> 236 s, shuffle 0.93 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 160 MB.

@@ -336,20 +336,22 @@ def _nonempty(c: Column) -> Column:
 
 
 def export_download_history(store: Store) -> DataFrame:
-    """The download log with product and file names and a display user name."""
+    """The download log with product and file names and a display user name.
+
+    Users are looked up once per customer and order, so the log itself is
+    shuffled once, and without the product names, which are joined last.
+    """
     d = store.file_downloads
     titles = store.products.select(F.col("id").alias("product_id"), F.col("title").alias("product"))
     files = file_names(store.products).groupBy("product_id", "file_id").agg(F.first("file").alias("file"))
-    cust = store.store_customers.select(F.col("id").alias("customer_id"), F.col("name").alias("c_name"),
-                                        F.col("email").alias("c_email"))
-    orders = store.store_orders.select(F.col("id").alias("order_id"), F.col("email").alias("o_email"))
-    j = d.join(titles, "product_id", "left").join(files, ["product_id", "file_id"], "left") \
-        .join(cust, d["customer_id"] == cust["customer_id"], "left").drop(cust["customer_id"]) \
-        .join(orders, "order_id", "left")
-    has_customer = F.col("customer_id") != 0
-    user = F.coalesce(F.when(has_customer, _nonempty(F.col("c_name"))), F.when(has_customer, _nonempty(F.col("c_email"))),
-                      _nonempty(F.col("o_email")))
-    return j.select("id", F.col("date_created").alias("downloaded_at"), "product", "file", user.alias("user_name"), "ip")
+    own = F.when(F.col("id") != 0, F.coalesce(_nonempty(F.col("name")), _nonempty(F.col("email"))))
+    cust = store.store_customers.select(F.col("id").alias("customer_id"), own.alias("c_name"))
+    orders = store.store_orders.select(F.col("id").alias("order_id"), _nonempty(F.col("email")).alias("o_email"))
+    users = d.select("customer_id", "order_id").distinct().join(cust, "customer_id", "left").join(orders, "order_id", "left") \
+        .select(F.col("customer_id").alias("_customer"), F.col("order_id").alias("_order"), F.coalesce("c_name", "o_email").alias("user_name"))
+    same = F.col("customer_id").eqNullSafe(F.col("_customer")) & F.col("order_id").eqNullSafe(F.col("_order"))
+    j = d.join(users, same, "left").join(titles, "product_id", "left").join(files, ["product_id", "file_id"], "left")
+    return j.select("id", F.col("date_created").alias("downloaded_at"), "product", "file", "user_name", "ip")
 
 
 EXPORT_DOWNLOAD_HISTORY_SQL = """

@@ -1,6 +1,8 @@
 """Plan shape: date filters reach the Parquet scan, reports read only the columns they use,
 and no batch report runs Python on the executors."""
 
+import re
+
 import pytest
 
 from shopledger import jobs
@@ -28,6 +30,17 @@ def test_scan_reads_only_used_columns(spark, small):
     assert schemas and all("payment_key" not in s and "meta" not in s and "email" not in s for s in schemas)
 
 
+def test_download_log_is_shuffled_once_for_its_users(spark, small):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(jobs.export_download_history(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = re.findall(r"\) Exchange\nInput \[\d+\]: \[[^]]*\bip#[^]]*\]\nArguments: hashpartitioning\(([^\n]*)", p)
+    assert len(keys) == 3 and sum("product_id" in k for k in keys) == 2
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "FlatMapGroupsInArrow")
 SEQUENTIAL = {"rate_limit_attempts", "card_error_lockouts", "shopper_sessions"}
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.text import clean_amount, explode_list, format_amount, mask_email
 from shopledger.operators import pricing, windows
+from shopledger.sources import exports
 from shopledger.streaming import jobs as streams
 from tests.conftest import make_store
 
@@ -60,6 +61,19 @@ def test_shares_keep_eight_when_too_many(spark):
     assert len(got) == 9 and got["Other"] == 20
 
 
+def test_download_users_with_missing_and_repeated_ids(spark):
+    # All names and addresses are made up for the test.
+    log = [(1, 1, 1), (1, 1, 1), (2, 2, 2), (3, 0, 2), (4, None, 3), (5, 3, None), (6, 4, 3), (7, None, None), (8, 0, 0), (9, 5, 9)]
+    store = make_store(
+        spark, file_downloads=[dict(id=i, customer_id=c, order_id=o) for i, c, o in log],
+        store_customers=[dict(id=i, name=n, email=e) for i, n, e in [
+            (0, "zero", "z@x"), (1, " Ann ", "a@x"), (1, "", "a2@x"), (2, " ", " b@x"), (3, None, None), (4, "", " "), (None, "nobody", "n@x")]],
+        store_orders=[dict(id=i, email=e) for i, e in [(0, "zero@o"), (1, "o1@x"), (2, " o2@x "), (2, ""), (3, "o3@x"), (None, "null@o")]])
+    got = sorted((r.id, r.user_name or "") for r in exports.export_download_history(store).collect())
+    assert got == [(1, "Ann"), (1, "Ann"), (1, "a2@x"), (1, "a2@x"), (2, "b@x"), (2, "b@x"), (3, ""), (3, "o2@x"),
+                   (4, "o3@x"), (5, ""), (6, "o3@x"), (7, ""), (8, "zero@o"), (9, "")]
+
+
 def brute_force_windows(times, limit, span):
     decided, end, used = [], None, 0
     for t in sorted(times):
