@@ -42,6 +42,29 @@ def test_decisions_equal_those_made_one_by_one(spark):
     assert [b.longest for b in bursts] == [n == max(lengths) for n in lengths]
 
 
+def test_only_attempts_that_can_open_a_window_are_followed(spark, monkeypatch):
+    times = [START + dt.timedelta(minutes=25 * k, seconds=s) for k in range(60) for s in range(10)]
+    links = ratelimits.linked(spark.createDataFrame([(n, "hot", t) for n, t in enumerate(times)], "id long, actor string, at timestamp"))
+    followed, checkpoint = [], type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda self, eager=True: followed.append(kept := checkpoint(self, eager)) or kept)
+    found = sorted(r.n for r in ratelimits.window_starts(links).collect())
+    opened, end = [], times[0]
+    for n, t in enumerate(times, 1):
+        if t >= end:
+            opened, end = [*opened, n], t + dt.timedelta(hours=1)
+    after_last = len(times) + 1
+    assert found == [*opened, after_last] and followed[0].count() < len(times) / 5
+
+
+def test_attempts_without_key_or_with_a_repeated_id(spark):
+    def decided(*attempts):
+        rows = [dict(id=i, type="checkout", client_key=k, date_created=(START + dt.timedelta(minutes=m)).isoformat(" ")) for i, k, m in attempts]
+        return sorted((r.id, r.burst) for r in ratelimits.decide_checkouts(make_store(spark, request_log=rows)).collect())
+
+    assert decided((1, None, 0), (2, None, 30), (3, None, 70), (4, "a", 71)) == [(1, 1), (2, 1), (3, 1), (4, 4)]
+    assert set(decided((1, "a", 0), (1, "a", 0), (2, "a", 30), (3, "a", 100))) == {(1, 1), (2, 1), (3, 4)}
+
+
 def test_no_attempts(spark):
     assert ratelimits.summarize_bursts(ratelimits.decide_checkouts(make_store(spark))).count() == 0
 
